@@ -28,6 +28,46 @@ SRGB_ENCODED_THRESHOLD = 0.04045
 SRGB_LINEAR_THRESHOLD = 0.0031308
 
 
+def _num(v: float) -> str:
+    """A Spark SQL double literal (a bare 0.5 would be read as a DECIMAL)."""
+    return f"{v!r}D"
+
+
+def _sql_linearize(c: str) -> str:
+    return (f"CASE WHEN {c} > {_num(SRGB_ENCODED_THRESHOLD)} "
+            f"THEN power(({c} + 0.055D) / 1.055D, 2.4D) ELSE {c} / 12.92D END")
+
+
+def _sql_f(t: str) -> str:
+    return (f"CASE WHEN {t} > {_num(LAB_EPSILON)} THEN power({t}, 1.0D / 3.0D) "
+            f"ELSE {_num(LAB_KAPPA)} * {t} + 16.0D / 116.0D END")
+
+
+def rgb_to_lab_statement(r: str = "R", g: str = "G", b: str = "B", input_bytes: bool = True,
+                         source: str = "__THIS__", prefix: str = "lab") -> str:
+    """A SELECT adding ``<prefix>L``, ``<prefix>A``, ``<prefix>B`` to every row of ``source``.
+
+    Written as nested SELECTs so each stage is computed once; intermediate columns are
+    named ``_lab_*``.  With the default ``source`` it is a ``SQLTransformer`` statement,
+    so a fitted pipeline can take raw R, G, B.
+    """
+    scale = " / 255.0D" if input_bytes else ""
+    (m00, m01, m02), (m10, m11, m12), (m20, m21, m22) = RGB_TO_XYZ
+    linear = (f"SELECT *, {_sql_linearize(f'CAST({r} AS DOUBLE){scale}')} AS _lab_r, "
+              f"{_sql_linearize(f'CAST({g} AS DOUBLE){scale}')} AS _lab_g, "
+              f"{_sql_linearize(f'CAST({b} AS DOUBLE){scale}')} AS _lab_b FROM {source}")
+    xyz = (f"SELECT *, ({_num(m00)} * _lab_r + {_num(m01)} * _lab_g + {_num(m02)} * _lab_b)"
+           f" / {_num(WHITE_X)} AS _lab_x, "
+           f"{_num(m10)} * _lab_r + {_num(m11)} * _lab_g + {_num(m12)} * _lab_b AS _lab_y, "
+           f"({_num(m20)} * _lab_r + {_num(m21)} * _lab_g + {_num(m22)} * _lab_b)"
+           f" / {_num(WHITE_Z)} AS _lab_z FROM ({linear}) _lab1")
+    fs = (f"SELECT *, {_sql_f('_lab_x')} AS _lab_fx, {_sql_f('_lab_y')} AS _lab_fy, "
+          f"{_sql_f('_lab_z')} AS _lab_fz FROM ({xyz}) _lab2")
+    return (f"SELECT *, 116.0D * _lab_fy - 16.0D AS {prefix}L, "
+            f"500.0D * (_lab_fx - _lab_fy) AS {prefix}A, "
+            f"200.0D * (_lab_fy - _lab_fz) AS {prefix}B FROM ({fs}) _lab3")
+
+
 def _unit(c: Column, input_bytes: bool) -> Column:
     c = c.cast("double")
     return c / F.lit(255.0) if input_bytes else c
@@ -44,7 +84,10 @@ def _f(t: Column) -> Column:
 
 def rgb_to_lab(r: Column, g: Column, b: Column, input_bytes: bool = True
                ) -> tuple[Column, Column, Column]:
-    """(L, A, B) of an sRGB colour; channels are 0-255 when ``input_bytes`` else 0-1."""
+    """(L, A, B) of an sRGB colour; channels are 0-255 when ``input_bytes`` else 0-1.
+
+    The same formula as ``rgb_to_lab_statement``, as column expressions.
+    """
     rl, gl, bl = (_linearize(_unit(c, input_bytes)) for c in (r, g, b))
     (m00, m01, m02), (m10, m11, m12), (m20, m21, m22) = RGB_TO_XYZ
     x = (m00 * rl + m01 * gl + m02 * bl) / WHITE_X

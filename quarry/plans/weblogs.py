@@ -183,3 +183,8 @@ WHERE requests >= (SELECT min(requests)
                    FROM (SELECT requests FROM p ORDER BY requests DESC LIMIT 20))
 ORDER BY requests DESC, path
 """
+
+REQUESTS_AND_BYTES_PER_HOST_SQL = f"""
+SELECT host, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({PARSED_ACCESS_LOG_SQL}) GROUP BY host
+"""
