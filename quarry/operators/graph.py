@@ -12,12 +12,14 @@ under a shared work folder before the next round starts, so:
   adaptive execution splitting partitions of hub nodes with many edges;
 * the visited set is simply all level folders read together.
 
-The driver only loops over rounds and reads one row count per round.
+The driver only loops over rounds.  The size of each new level (and whether it holds
+the node searched for) is observed as a metric of the write itself, so a round is one
+Spark job plus the optional snapshot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,17 +41,23 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
     Returns the reached nodes read back from ``work``: node, parent, distance[, path].
     """
     cols = ["node", "parent"] + (["path"] if with_path else [])
-    seeds.select(*cols).distinct().write.mode("overwrite").parquet(_level(work, start))
-    distance, rounds = start, 0
+
+    def write_level(level: DataFrame, distance: int) -> tuple[int, bool]:
+        """Write one level; return its row count and whether it holds ``stop_node``."""
+        seen = Observation()
+        hit = (F.max((F.col("node") == F.lit(stop_node)).cast("int")) if stop_node is not None
+               else F.lit(0))
+        (level.observe(seen, F.count(F.lit(1)).alias("rows"), hit.alias("hit"))
+         .write.mode("overwrite").parquet(_level(work, distance)))
+        metrics = seen.get
+        return metrics["rows"], bool(metrics["hit"])
 
     def reached() -> DataFrame:
         return spark.read.parquet(work).select(*cols, F.col("distance").cast("int"))
 
-    while max_hops is None or rounds < max_hops:
-        if stop_node is not None and not (
-                spark.read.parquet(_level(work, distance))
-                .where(F.col("node") == F.lit(stop_node)).isEmpty()):
-            break
+    _, stop = write_level(seeds.select(*cols).distinct(), start)
+    distance, rounds = start, 0
+    while not stop and (max_hops is None or rounds < max_hops):
         frontier = spark.read.parquet(_level(work, distance)).alias("f")
         step = edges.alias("e").join(frontier, F.col("e.source") == F.col("f.node"))
         candidate = [F.col("e.node").alias("node"), F.col("f.node").alias("parent")]
@@ -63,9 +71,8 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
             fresh = fresh.groupBy("node").agg(best).select("node", "_best.parent", "_best.path")
         else:
             fresh = fresh.groupBy("node").agg(F.min("parent").alias("parent"))
-        fresh.write.mode("overwrite").parquet(_level(work, distance + 1))
+        found, stop = write_level(fresh, distance + 1)
         rounds += 1
-        found = spark.read.parquet(_level(work, distance + 1)).count()
         if snapshot_dir:
             (reached().select("node", "parent", "distance")
              .write.mode("overwrite").option("header", "false")

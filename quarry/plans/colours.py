@@ -7,6 +7,7 @@ maps predicted numbers back to the colour words.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
@@ -72,6 +73,7 @@ def fit_colour_classifier(train: DataFrame, space: str = "rgb", seed: int = SPLI
 
     The network has one input per feature, one hidden layer and one output per label.
     """
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     indexer = StringIndexer(inputCol="word", outputCol="label",
                             stringOrderType="frequencyDesc").fit(train)
     layers = [3, HIDDEN_UNITS, len(indexer.labels)]
@@ -80,7 +82,11 @@ def fit_colour_classifier(train: DataFrame, space: str = "rgb", seed: int = SPLI
                                              layers=layers, seed=seed),
               IndexToString(inputCol="prediction", outputCol="predicted_word",
                             labels=indexer.labels)]
-    return Pipeline(stages=stages).fit(train)
+    # The optimizer passes over the training rows once per iteration: keep them cached
+    # (spilling to disk when memory is short) for the duration of the fit only.
+    model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
+    return model
 
 
 def predict_words(model: PipelineModel, colours: DataFrame) -> DataFrame:
