@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.paths import staged
+
 
 def top_ties(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Rows of ``df`` whose ``value`` equals the largest ``value`` of their group.
@@ -25,13 +27,16 @@ def top_ties(df: DataFrame, group: list[str], value: str) -> DataFrame:
     return df.join(best, on=[*group, value], how="left_semi").select(*df.columns)
 
 
-def top_n_ties(df: DataFrame, value: str, n: int) -> DataFrame:
+def top_n_ties(df: DataFrame, value: str, n: int, stage: bool = True) -> DataFrame:
     """Rows whose ``value`` is at least the ``n``-th largest ``value`` (ties included).
 
     The cut-off comes from a per-partition top-``n`` (``orderBy().limit()``), which ships
     at most ``n`` rows per partition, evaluated as a scalar subquery; no global window
-    pulls the table into one task.
+    pulls the table into one task.  With ``stage`` the input is first written to shared
+    storage, so the cut-off and the filter read it instead of computing it twice.
     """
+    if stage:
+        df = staged(df, "top_n_input")
     cutoff = df.select(value).orderBy(F.desc(value)).limit(n).agg(F.min(value))
     return df.where(F.col(value) >= cutoff.scalar())
 

@@ -72,12 +72,12 @@ def relative_score(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def relative_score_broadcast(spark: SparkSession, data_dir: str, out: str | None = None,
-                             max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                             max_broadcast_rows: int = 500_000) -> DataFrame:
     """``relative_score`` with the per-forum means shipped whole to every task.
 
     The means are first written to a shared scratch table and counted from its file
     metadata.  They are broadcast only when at most ``max_broadcast_rows`` forums exist
-    (about 100 bytes a row); beyond that the job falls back to the shuffle join.
+    (a forum name and a double, about 100 bytes a row in the hash table); beyond that the job falls back to the shuffle join.
     """
     comments = load_comments(spark, data_dir)
     means_path = fresh_path(spark, "forum_means")

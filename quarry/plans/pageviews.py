@@ -63,13 +63,15 @@ def hourly_max_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One most-viewed article per hour; ties go to the smallest title."""
-    rows = english_articles(parsed_pagecounts(spark, data_dir))
-    best = F.min(F.struct((-F.col("views")).alias("neg_views"), F.col("title"))).alias("b")
-    return (rows.groupBy("hour").agg(best)
-            .select("hour", F.col("b.title").alias("title"),
-                    (-F.col("b.neg_views")).alias("views"))
-            .orderBy("hour"))
+    """One most-viewed article per hour; ties go to the smallest title.
+
+    The maxima are a hash aggregate over all rows; only the rows tied for an hour's
+    maximum reach the (sort-based) smallest-title aggregate.
+    """
+    rows = english_articles(parsed_pagecounts(spark, data_dir)).select("hour", "title", "views")
+    tied = top_ties(rows, ["hour"], "views")
+    return (tied.groupBy("hour", "views").agg(F.min("title").alias("title"))
+            .select("hour", "title", "views").orderBy("hour"))
 
 
 def hourly_top_pages(spark: SparkSession, data_dir: str, out: str | None = None

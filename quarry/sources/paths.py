@@ -29,3 +29,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def output_path(spark: SparkSession, out: str | None, name: str) -> str:
     """``out`` when the caller chose a location, otherwise a fresh shared folder."""
     return out.rstrip("/") if out else fresh_path(spark, name)
+
+
+def staged(df, name: str):
+    """Write ``df`` to a fresh shared folder and return it read back.
+
+    For a result that several later steps read: they read the written table instead of
+    recomputing ``df`` from its inputs, and the lineage is cut there.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
