@@ -8,7 +8,7 @@ rows of a hot group over many shuffle partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.paths import staged
@@ -85,3 +85,23 @@ def route_label(routes: dict[str, Column]) -> Column:
     for name, cond in routes.items():
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
     return label
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... in the total order ``order`` (ties by position).
+
+    Distributed: rows are range-partitioned by ``order`` and numbered within each
+    partition; each partition's offset is the number of rows in the partitions before
+    it.  Only one row per partition (its size) is combined in a single task, and that
+    table is broadcast, its size being bounded by the partition count.  A global window
+    (``row_number().over(Window.orderBy(...))``) would move every row into one task.
+    """
+    ranged = staged(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()),
+                    "numbered_rows")
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + local)
+            .drop("_part", "_offset"))

@@ -11,10 +11,11 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.colour import lab_to_rgb, rgb_to_hsv, rgb_to_lab, rgb_to_lab_statement
+from quarry.operators.relational import number_rows
 from quarry.plans.models import SPLIT_SEED, load_model, save_model, split_by_key
 from quarry.sources.paths import output_path
 from quarry.sources.tables import read_table
@@ -49,13 +50,13 @@ def colour_hsv_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def colour_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, count, label): words numbered by frequency, ties by word.
 
-    The numbering runs over the distinct words only (the classifier's label set), after
-    a partially aggregated count.
+    A partially aggregated count per word, then a distributed row numbering of the
+    distinct words (``operators.relational.number_rows``).
     """
     counts = (labelled(colour_samples(spark, data_dir))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    order = Window.orderBy(F.desc("count"), F.asc("word"))
-    return counts.select("word", "count", (F.row_number().over(order) - 1).alias("label"))
+    numbered = number_rows(counts, [F.desc("count"), F.asc("word")], "position")
+    return numbered.select("word", "count", (F.col("position") - 1).cast("int").alias("label"))
 
 
 def _feature_stages(space: str) -> list:

@@ -53,10 +53,16 @@ def relative_scores(comments: DataFrame, means: DataFrame) -> DataFrame:
 RELATIVE_SCORE_SCHEMA = "relative_score DOUBLE, author STRING"
 
 
+# Largest first.  Equal scores may come in any order; sorting them by author as well
+# lets range partitioning split a value shared by a large share of the rows (common in
+# a hot forum) over several tasks instead of one.
+def _score_order() -> list:
+    return [F.desc("relative_score"), F.asc("author")]
+
+
 def _write_sorted_scores(spark: SparkSession, scores: DataFrame, path: str) -> DataFrame:
-    sinks.write_json(scores.orderBy(F.desc("relative_score")), path)
-    return (spark.read.schema(RELATIVE_SCORE_SCHEMA).json(path)
-            .orderBy(F.desc("relative_score")))
+    sinks.write_json(scores.orderBy(*_score_order()), path)
+    return spark.read.schema(RELATIVE_SCORE_SCHEMA).json(path).orderBy(*_score_order())
 
 
 def relative_score(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -121,3 +121,13 @@ def test_jobs_on_odd_rows(spark, odd):
     assert_same(comments.comment_dedup_latest(spark, odd), odd,
                 comments.LATEST_CRAWL_PER_COMMENT_SQL)
     assert_same(comments.relative_score(spark, odd), odd, comments.SCORE_OVER_FORUM_MEAN_SQL)
+
+
+def test_number_rows_is_a_total_numbering(spark):
+    from quarry.operators.relational import number_rows
+    df = spark.range(5000).select((F.col("id") % 37).alias("k"), F.col("id").alias("v"))
+    numbered = number_rows(df, [F.desc("k"), F.asc("v")], "n").collect()
+    assert sorted(r.n for r in numbered) == list(range(1, 5001))
+    by_n = sorted(numbered, key=lambda r: r.n)
+    assert [(r.k, r.v) for r in by_n] == sorted(((r.k, r.v) for r in numbered),
+                                                key=lambda kv: (-kv[0], kv[1]))
