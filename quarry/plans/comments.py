@@ -249,6 +249,19 @@ def comment_reply_depth(spark: SparkSession, data_dir: str, work: str | None = N
                         output_path(spark, work, "comment_reply_depth"))
 
 
+def comment_depth_profile(spark: SparkSession, data_dir: str, work: str | None = None
+                          ) -> DataFrame:
+    """Distinct comments at each reply depth per forum (depth NULL: not reachable).
+
+    Sizes discussion trees: how many comments sit at each level below the threads.
+    """
+    comments = load_comments(spark, data_dir)
+    depths = reply_depths(spark, comments, output_path(spark, work, "comment_depth_profile"))
+    forum_ids = comments.select("subreddit", "id").distinct()
+    return (forum_ids.join(depths, "id")
+            .groupBy("subreddit", "depth").agg(F.count(F.lit(1)).alias("comments")))
+
+
 # --- the same results in plain SQL over the raw ``comment_dump`` table ------------------
 # (DuckDB dialect; used by the tests as an independent statement of each result)
 
@@ -349,3 +362,10 @@ SELECT i.id, CAST(min(d.depth) AS INTEGER) AS depth
 FROM (SELECT DISTINCT id FROM p) i LEFT JOIN d ON i.id = d.id
 GROUP BY i.id
 """
+
+DEPTH_PROFILE_SQL = f"""
+WITH d AS ({REPLY_DEPTH_SQL})
+SELECT f.subreddit, d.depth, count(*) AS comments
+FROM (SELECT DISTINCT subreddit, id FROM comment_dump) f JOIN d ON f.id = d.id
+GROUP BY f.subreddit, d.depth
+"""

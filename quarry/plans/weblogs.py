@@ -128,6 +128,13 @@ def top_paths(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return top_n_ties(per_path, "requests", n).orderBy(F.desc("requests"), "path")
 
 
+def host_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per host per calendar day (wall-clock date of the line)."""
+    logs = parsed_logs(spark, data_dir)
+    return logs.groupBy("host", F.to_date("datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"))
+
+
 # --- the same results in plain SQL over the raw ``access_lines`` table -----------------
 
 PARSED_ACCESS_LOG_SQL = r"""
@@ -188,3 +195,9 @@ REQUESTS_AND_BYTES_PER_HOST_SQL = f"""
 SELECT host, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM ({PARSED_ACCESS_LOG_SQL}) GROUP BY host
 """
+
+HOST_DAY_TRAFFIC_SQL = f"""
+SELECT host, CAST(datetime AS DATE) AS day, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({PARSED_ACCESS_LOG_SQL}) GROUP BY 1, 2
+"""
