@@ -3,7 +3,7 @@
 ``table_stream`` reads a folder (or file) of Parquet files as an append-only stream: each
 micro-batch takes the files that appeared since the last one, and the checkpoint records
 which files were consumed, so a restart neither loses nor repeats input.
-``kafka_stream`` is the same contract over a Kafka topic; it needs the Kafka connector
+``kafka_stream`` offers the same interface over a Kafka topic; it needs the Kafka connector
 on the classpath, which this library does not ship.
 """
 
