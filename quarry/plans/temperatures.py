@@ -9,15 +9,15 @@ rows of (station, date, latitude, longitude, elevation[, yesterday_tmax]).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import latest_by_key, previous_day_join
-from quarry.plans.models import SPLIT_SEED, is_training, load_model, save_model, split_by_key
+from quarry.plans.models import SPLIT_SEED, is_training, load_model, save_model
 from quarry.sources.paths import output_path
 from quarry.sources.tables import read_table
 
@@ -57,29 +57,51 @@ def fit_tmax_model(train: DataFrame, features: list[str]) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
+def score_columns(label: str = "tmax", prediction: str = "prediction",
+                  where=None) -> list:
+    """Aggregate expressions rmse and r2 of ``prediction`` against ``label``.
+
+    One pass: rmse = sqrt(mean squared error), r2 = 1 - SSE / SST with SST the sum of
+    squared deviations of the label, as MLlib's regression metrics define them.
+    ``where`` restricts the rows scored.
+    """
+    y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
+    if where is not None:
+        y, p = F.when(where, y), F.when(where, p)
+    sse = F.sum((p - y) * (p - y))
+    sst = F.var_pop(y) * F.count(y)
+    return [F.sqrt(sse / F.count(y)).alias("rmse"),
+            (F.lit(1.0) - F.try_divide(sse, sst)).alias("r2")]
+
+
 def scores(predictions: DataFrame) -> tuple[float, float]:
     """(rmse, r2) of ``prediction`` against ``tmax``."""
-    evaluator = RegressionEvaluator(predictionCol="prediction", labelCol="tmax")
-    return (evaluator.setMetricName("rmse").evaluate(predictions),
-            evaluator.setMetricName("r2").evaluate(predictions))
+    row = predictions.agg(*score_columns()).first()
+    return row["rmse"], row["r2"]
 
 
 def train(spark: SparkSession, data_dir: str, model_path: str | None, use_yesterday: bool
           ) -> tuple[DataFrame, str]:
     readings = load_readings(spark, data_dir)
     rows = with_yesterday(readings) if use_yesterday else readings
-    training, validation = split_by_key(rows, ["station", "date"])
+    # Fitting, scoring and counting all read the feature rows: build them once and keep
+    # them (spilling to disk when memory is short) until the model is scored.
+    rows = rows.withColumn("_train", is_training(["station", "date"])) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     features = FEATURES if use_yesterday else FEATURES_NO_YESTERDAY
-    model = fit_tmax_model(training, features)
+    model = fit_tmax_model(rows.where("_train"), features)
     path = output_path(spark, model_path,
                        "tmax_model" if use_yesterday else "tmax_model_no_yesterday")
     save_model(model, path)
-    rmse, r2 = scores(model.transform(validation))
-    side = is_training(["station", "date"])
-    result = rows.agg(F.count_if(side).alias("n_train"),
-                      F.count_if(~side).alias("n_validation")).select(
-        F.lit(float(rmse)).alias("rmse"), F.lit(float(r2)).alias("r2"),
-        "n_train", "n_validation")
+    validation = ~F.col("_train")
+    summary = model.transform(rows).agg(
+        *score_columns(where=validation),
+        F.count_if(F.col("_train")).alias("n_train"),
+        F.count_if(validation).alias("n_validation")).first()
+    rows.unpersist()
+    result = spark.createDataFrame(
+        [(summary["rmse"], summary["r2"], summary["n_train"], summary["n_validation"])],
+        "rmse DOUBLE, r2 DOUBLE, n_train BIGINT, n_validation BIGINT")
     return result, path
 
 
@@ -135,10 +157,8 @@ def tmax_test_score(spark: SparkSession, data_dir: str, test_dir: str | None = N
     """
     model = _trained_model(spark, data_dir, model_path)
     rows = with_yesterday(load_readings(spark, test_dir or data_dir))
-    predictions = model.transform(rows)
-    rmse, r2 = scores(predictions)
-    return predictions.agg(F.count(F.lit(1)).alias("scored_rows")).select(
-        F.lit(float(rmse)).alias("rmse"), F.lit(float(r2)).alias("r2"), "scored_rows")
+    return model.transform(rows).agg(*score_columns(),
+                                     F.count(F.lit(1)).alias("scored_rows"))
 
 
 # --- the same results in plain SQL over the raw ``tmax_readings`` table ----------------
