@@ -27,12 +27,36 @@ def _level(work: str, distance: int) -> str:
     return f"{work}/distance={distance}"
 
 
+def source_part(node, parts: int):
+    """The storage partition of an edge table that holds the edges leaving ``node``."""
+    return F.pmod(F.xxhash64(node), F.lit(parts)).cast("int")
+
+
+def store_edges(edges: DataFrame, path: str, parts: int = 16) -> DataFrame:
+    """Write (source, node) edges partitioned by a hash of ``source``; return them read back.
+
+    Each search round records which partitions its new level's nodes hash to (at most
+    ``parts`` values, observed while the level is written) and the next round reads
+    only those partitions of the edge table, so rounds with small frontiers read a
+    fraction of the edges.  Each partition is written by one task, so it is one file
+    (split again on read when large).
+    """
+    spark = edges.sparkSession
+    part = source_part(F.col("source"), parts).alias("part")
+    (edges.select("source", "node", part).repartition("part")
+     .write.mode("overwrite").partitionBy("part").parquet(path))
+    return spark.read.parquet(path)
+
+
 def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work: str,
                   start: int = 0, max_hops: int | None = None, stop_node: int | None = None,
-                  snapshot_dir: str | None = None, with_path: bool = False) -> DataFrame:
+                  snapshot_dir: str | None = None, with_path: bool = False,
+                  edge_parts: int | None = None) -> DataFrame:
     """Expand ``seeds`` along ``edges`` level by level.
 
-    ``edges`` has columns (source, node); ``seeds`` has (node, parent) and, when
+    ``edges`` has columns (source, node); with ``edge_parts`` it is a table written by
+    ``store_edges`` with that many parts, whose layout lets each round read only the
+    edges of frontier nodes.  ``seeds`` has (node, parent) and, when
     ``with_path``, an array ``path`` ending at the node.  Seeds get distance ``start``.
     The search stops after ``max_hops`` rounds (None: until no new node is found), or
     once ``stop_node`` has been reached.  When ``snapshot_dir`` is given, the rows found
@@ -42,24 +66,29 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
     """
     cols = ["node", "parent"] + (["path"] if with_path else [])
 
-    def write_level(level: DataFrame, distance: int) -> tuple[int, bool]:
-        """Write one level; return its row count and whether it holds ``stop_node``."""
+    def write_level(level: DataFrame, distance: int) -> tuple[int, bool, list[int]]:
+        """Write one level; return its row count, whether it holds ``stop_node`` and the
+        edge-table partitions its nodes hash to."""
         seen = Observation()
         hit = (F.max((F.col("node") == F.lit(stop_node)).cast("int")) if stop_node is not None
                else F.lit(0))
-        (level.observe(seen, F.count(F.lit(1)).alias("rows"), hit.alias("hit"))
+        parts = (F.collect_set(source_part(F.col("node"), edge_parts)) if edge_parts
+                 else F.array())
+        (level.observe(seen, F.count(F.lit(1)).alias("rows"), hit.alias("hit"),
+                       parts.alias("parts"))
          .write.mode("overwrite").parquet(_level(work, distance)))
         metrics = seen.get
-        return metrics["rows"], bool(metrics["hit"])
+        return metrics["rows"], bool(metrics["hit"]), list(metrics["parts"] or [])
 
     def reached() -> DataFrame:
         return spark.read.parquet(work).select(*cols, F.col("distance").cast("int"))
 
-    _, stop = write_level(seeds.select(*cols).distinct(), start)
+    _, stop, parts = write_level(seeds.select(*cols).distinct(), start)
     distance, rounds = start, 0
     while not stop and (max_hops is None or rounds < max_hops):
         frontier = spark.read.parquet(_level(work, distance)).alias("f")
-        step = edges.alias("e").join(frontier, F.col("e.source") == F.col("f.node"))
+        needed = edges.where(F.col("part").isin(parts)) if edge_parts else edges
+        step = needed.alias("e").join(frontier, F.col("e.source") == F.col("f.node"))
         candidate = [F.col("e.node").alias("node"), F.col("f.node").alias("parent")]
         if with_path:
             candidate.append(F.concat(F.col("f.path"), F.array(F.col("e.node"))).alias("path"))
@@ -71,7 +100,7 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
             fresh = fresh.groupBy("node").agg(best).select("node", "_best.parent", "_best.path")
         else:
             fresh = fresh.groupBy("node").agg(F.min("parent").alias("parent"))
-        found, stop = write_level(fresh, distance + 1)
+        found, stop, parts = write_level(fresh, distance + 1)
         rounds += 1
         if snapshot_dir:
             (reached().select("node", "parent", "distance")
