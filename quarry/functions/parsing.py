@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 # '<language> <title> <views> <bytes>', single spaces, counts made of ASCII digits.
 PAGECOUNT_LINE = r"^([^ ]*) ([^ ]*) ([0-9]+) ([0-9]+)\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def hour_from_file_name(file_name: Column) -> Column:
@@ -25,20 +26,22 @@ def hour_from_file_name(file_name: Column) -> Column:
 def parse_pagecount_lines(lines: DataFrame) -> DataFrame:
     """Typed page-view rows for ``(file_name, line)``; ``valid`` is false for bad lines.
 
-    Columns: file_name, line, hour, language, title, views, bytes, valid.  Counts must fit
-    a signed 64-bit integer, so a valid line has non-NULL views and bytes.
+    A line is valid when splitting it on single spaces gives exactly four fields and the
+    last two are ASCII digits that fit a signed 64-bit integer (the same lines that
+    ``PAGECOUNT_LINE`` matches).  One split per line; no field is re-scanned.
+    Columns: file_name, line, hour, language, title, views, bytes, valid.
     """
-    line = F.col("line")
-    ok = F.coalesce(line.rlike(PAGECOUNT_LINE), F.lit(False))
-    views = F.regexp_extract(line, PAGECOUNT_LINE, 3).try_cast("bigint")
-    nbytes = F.regexp_extract(line, PAGECOUNT_LINE, 4).try_cast("bigint")
+    fields = F.split(F.col("line"), " ", -1)
+    views_text, bytes_text = F.get(fields, 2), F.get(fields, 3)
+    shaped = F.coalesce((F.size(fields) == 4) & views_text.rlike(DIGITS)
+                        & bytes_text.rlike(DIGITS), F.lit(False))
     parsed = lines.select(
         "file_name", "line",
         hour_from_file_name(F.col("file_name")).alias("hour"),
-        F.when(ok, F.regexp_extract(line, PAGECOUNT_LINE, 1)).alias("language"),
-        F.when(ok, F.regexp_extract(line, PAGECOUNT_LINE, 2)).alias("title"),
-        F.when(ok, views).alias("views"),
-        F.when(ok, nbytes).alias("bytes"),
+        F.when(shaped, F.get(fields, 0)).alias("language"),
+        F.when(shaped, F.get(fields, 1)).alias("title"),
+        F.when(shaped, views_text.try_cast("bigint")).alias("views"),
+        F.when(shaped, bytes_text.try_cast("bigint")).alias("bytes"),
     )
     return parsed.withColumn(
         "valid", F.col("views").isNotNull() & F.col("bytes").isNotNull())
