@@ -8,7 +8,7 @@ and the hot author cost one pre-aggregated row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import schemas
@@ -141,7 +141,7 @@ def top_authors(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return top_n_ties(per_author, "comments", n).orderBy(F.desc("comments"), "author")
 
 
-def creation_day(created_utc) -> F.Column:
+def creation_day(created_utc: Column) -> Column:
     """UTC calendar date of an epoch-seconds string; NULL when it is not an integer."""
     seconds = created_utc.try_cast("bigint")
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
