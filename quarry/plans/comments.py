@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry import schemas
 from quarry.functions.text import word_tokens
 from quarry.operators.graph import breadth_first, store_edges
-from quarry.operators.relational import latest_by_key, top_n_ties, top_ties
+from quarry.operators.relational import latest_by_key, route_label, top_n_ties, top_ties
 from quarry.sources import keyed, sinks
 from quarry.sources.paths import fresh_path, output_path
 from quarry.sources.tables import read_table, spread
@@ -111,9 +111,8 @@ def comment_split(spark: SparkSession, data_dir: str, out: str | None = None) ->
     kept = (load_comments(spark, data_dir)
             .where(F.col("subreddit").contains("e") & F.col("score").isNotNull())
             .select("subreddit", "score", "author"))
-    polarity = F.when(F.col("score") > 0, "positive").otherwise("negative")
-    kept.withColumn("polarity", polarity).write.mode("overwrite") \
-        .partitionBy("polarity").json(path)
+    polarity = route_label({"positive": F.col("score") > 0, "negative": F.col("score") <= 0})
+    sinks.write_routed(kept, path, polarity, name="polarity")
     return (spark.read.schema("subreddit STRING, score INT, author STRING").json(path)
             .select("subreddit", "score", "author", "polarity"))
 

@@ -36,13 +36,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_routed(df: DataFrame, path: str, route: Column, fmt: str = "json") -> None:
+def write_routed(df: DataFrame, path: str, route: Column, name: str = "route",
+                 fmt: str = "json") -> None:
     """Route rows to several outputs in one pass: ``route`` names each row's output.
 
-    Rows land in ``<path>/route=<name>/``; one scan of the input feeds every output.
+    Rows land in ``<path>/<name>=<route>/``; one scan of the input feeds every output,
+    and each task writes at most one file per route.
     """
-    (df.withColumn("route", route)
-       .write.mode("overwrite").partitionBy("route").format(fmt).save(path))
+    (df.withColumn(name, route)
+       .write.mode("overwrite").partitionBy(name).format(fmt).save(path))
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:
