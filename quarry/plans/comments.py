@@ -140,10 +140,19 @@ def top_authors(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return top_n_ties(per_author, "comments", n).orderBy(F.desc("comments"), "author")
 
 
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the range of a DATE.
+FIRST_DAY, LAST_DAY = -719162, 2932896
+
+
 def creation_day(created_utc: Column) -> Column:
-    """UTC calendar date of an epoch-seconds string; NULL when it is not an integer."""
-    seconds = created_utc.try_cast("bigint")
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    """UTC calendar date of an epoch-seconds string.
+
+    NULL when the text is not an integer or names a second outside the DATE range, so
+    one bad row cannot fail the job.
+    """
+    days = F.floor(created_utc.try_cast("bigint") / F.lit(86400))
+    in_range = days.between(FIRST_DAY, LAST_DAY)
+    return F.when(in_range, F.date_from_unix_date(days.cast("int")))
 
 
 def subreddit_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
