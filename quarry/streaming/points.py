@@ -48,9 +48,11 @@ def fit_columns(x, y):
 
 def stream_parse_xy(spark: SparkSession, data_dir: str, out: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Points of every counting delivery; malformed ones go to ``<out>/quarantine``.
+    """Points of every counting delivery; malformed ones go to a quarantine output.
 
-    Both outputs are written per micro-batch from one read of the batch.
+    Both outputs are written per micro-batch from one read of the batch, under
+    ``<out>/routed/batch=<id>/route=points|quarantine``; ``stream_points`` and
+    ``stream_quarantine`` read them back.
     """
     path = output_path(spark, out, "stream_parse_xy")
     parsed = parsed_points(table_stream(spark, data_dir, "xy_messages", max_files_per_trigger))
