@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_access_log
 from quarry.operators.relational import top_n_ties
-from quarry.operators.stats import pearson
+from quarry.operators.stats import correlation
 from quarry.sources import keyed
 from quarry.sources.paths import output_path
 from quarry.sources.tables import read_table
@@ -96,8 +96,7 @@ def request_bytes_correlation(logs: DataFrame) -> DataFrame:
     """Pearson r and r2 across hosts of (requests, total bytes)."""
     per_host = logs.groupBy("host").agg(F.count(F.lit(1)).alias("x"),
                                         F.sum("bytes").alias("y"))
-    r, r2 = pearson(F.col("x"), F.col("y"))
-    return per_host.agg(r.alias("r"), r2.alias("r2"))
+    return correlation(per_host, "x", "y")
 
 
 def log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,3 @@ def build_session(app_name: str = "quarry", master: str | None = None,
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
-
-def apply_job_settings(spark: SparkSession) -> None:
-    """Set the runtime SQL settings of ``DEFAULT_CONF`` on an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql.") and "stateStore" not in key:
-            spark.conf.set(key, value)
