@@ -4,12 +4,17 @@ The running aggregates are Spark streaming aggregations: each micro-batch is par
 aggregated in its tasks and merged with the state store, so the work per batch is
 proportional to the batch, never to the history.  State is one row per topic (or one
 row), so no watermark is needed.  Malformed deliveries never count.
+
+Each job has a ``start_*`` form that takes any message stream (the table's file stream,
+or ``sources.kafka_stream``) and returns the running query, and a job form that runs the
+table's stream to the end (available-now trigger) and returns the final result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.parsing import parse_xy
 from quarry.operators.stats import least_squares, running_sums
@@ -46,6 +51,27 @@ def fit_columns(x, y):
     return [n.alias("n"), beta.alias("beta"), alpha.alias("alpha")]
 
 
+def _messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None):
+    return table_stream(spark, data_dir, "xy_messages", max_files_per_trigger)
+
+
+# --- parsing with quarantine ------------------------------------------------------------
+
+def start_parse_xy(messages: DataFrame, out: str, available_now: bool = True
+                   ) -> StreamingQuery:
+    """Write points and malformed deliveries of ``messages`` under ``out`` per batch."""
+    parsed = parsed_points(messages)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        routed = batch.select("msg_id", "topic", "x", "y", "text",
+                              F.when(F.col("ok"), "points").otherwise("quarantine")
+                              .alias("route"))
+        (routed.write.mode("overwrite").partitionBy("route")
+         .parquet(f"{out}/routed/batch={batch_id}"))
+
+    return run_stream(parsed, f"{out}/_checkpoint", sink, available_now=available_now)
+
+
 def stream_parse_xy(spark: SparkSession, data_dir: str, out: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Points of every counting delivery; malformed ones go to a quarantine output.
@@ -55,16 +81,7 @@ def stream_parse_xy(spark: SparkSession, data_dir: str, out: str | None = None,
     ``stream_quarantine`` read them back.
     """
     path = output_path(spark, out, "stream_parse_xy")
-    parsed = parsed_points(table_stream(spark, data_dir, "xy_messages", max_files_per_trigger))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        routed = batch.select("msg_id", "topic", "x", "y", "text",
-                              F.when(F.col("ok"), "points").otherwise("quarantine")
-                              .alias("route"))
-        (routed.write.mode("overwrite").partitionBy("route")
-         .parquet(f"{path}/routed/batch={batch_id}"))
-
-    run_stream(parsed, f"{path}/_checkpoint", sink)
+    start_parse_xy(_messages(spark, data_dir, max_files_per_trigger), path)
     return stream_points(spark, path)
 
 
@@ -80,12 +97,34 @@ def stream_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return rows.where(F.col("route") == "quarantine").select("msg_id", F.col("text"))
 
 
-def _run_aggregate(spark: SparkSession, aggregated: DataFrame, path: str,
-                   key: list[str]) -> DataFrame:
-    run_stream(aggregated, f"{path}/_checkpoint",
-               lambda batch, batch_id: write_batch(batch, f"{path}/updates", batch_id),
-               output_mode="update")
-    return latest_updates(spark.read.parquet(f"{path}/updates"), key)
+# --- running aggregates -----------------------------------------------------------------
+
+def start_updates(aggregated: DataFrame, out: str, available_now: bool = True
+                  ) -> StreamingQuery:
+    """Run a streaming aggregate, writing the rows each batch changed to ``out/updates``."""
+    return run_stream(aggregated, f"{out}/_checkpoint",
+                      lambda batch, batch_id: write_batch(batch, f"{out}/updates", batch_id),
+                      output_mode="update", available_now=available_now)
+
+
+def final_updates(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
+    """The latest emitted row per ``key`` written by ``start_updates`` to ``out``."""
+    return latest_updates(spark.read.parquet(f"{out}/updates"), key)
+
+
+def running_sums_of(messages: DataFrame, topic: str) -> DataFrame:
+    """Streaming n, sum_x, sum_y, sum_xy, sum_xx of one topic's points."""
+    return counting_points(messages, topic).agg(*running_sums(F.col("x"), F.col("y")))
+
+
+def fit_of(messages: DataFrame, topic: str) -> DataFrame:
+    """Streaming least-squares fit (n, beta, alpha) of one topic's points."""
+    return counting_points(messages, topic).agg(*fit_columns(F.col("x"), F.col("y")))
+
+
+def fit_per_topic(messages: DataFrame) -> DataFrame:
+    """Streaming least-squares fit per topic."""
+    return counting_points(messages).groupBy("topic").agg(*fit_columns(F.col("x"), F.col("y")))
 
 
 def stream_running_sums(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
@@ -93,11 +132,9 @@ def stream_running_sums(spark: SparkSession, data_dir: str, topic: str = DEFAULT
                         ) -> DataFrame:
     """Running n, sum_x, sum_y, sum_xy, sum_xx of one topic; updated every batch."""
     path = output_path(spark, out, "stream_running_sums")
-    points = counting_points(table_stream(spark, data_dir, "xy_messages",
-                                          max_files_per_trigger), topic)
-    sums = points.agg(*running_sums(F.col("x"), F.col("y")))
-    return _run_aggregate(spark, sums, path, []).select(
-        "n", "sum_x", "sum_y", "sum_xy", "sum_xx")
+    start_updates(running_sums_of(_messages(spark, data_dir, max_files_per_trigger), topic),
+                  path)
+    return final_updates(spark, path, []).select("n", "sum_x", "sum_y", "sum_xy", "sum_xx")
 
 
 def stream_regression(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
@@ -105,41 +142,48 @@ def stream_regression(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
                       ) -> DataFrame:
     """Running least-squares line (n, beta, alpha) through one topic's points."""
     path = output_path(spark, out, "stream_regression")
-    points = counting_points(table_stream(spark, data_dir, "xy_messages",
-                                          max_files_per_trigger), topic)
-    fit = points.agg(*fit_columns(F.col("x"), F.col("y")))
-    return _run_aggregate(spark, fit, path, []).select("n", "beta", "alpha")
+    start_updates(fit_of(_messages(spark, data_dir, max_files_per_trigger), topic), path)
+    return final_updates(spark, path, []).select("n", "beta", "alpha")
 
 
 def stream_regression_per_topic(spark: SparkSession, data_dir: str, out: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running least-squares line per topic; each batch emits the topics it changed."""
     path = output_path(spark, out, "stream_regression_per_topic")
-    points = counting_points(table_stream(spark, data_dir, "xy_messages",
-                                          max_files_per_trigger))
-    fit = points.groupBy("topic").agg(*fit_columns(F.col("x"), F.col("y")))
-    return _run_aggregate(spark, fit, path, ["topic"]).select("topic", "n", "beta", "alpha")
+    start_updates(fit_per_topic(_messages(spark, data_dir, max_files_per_trigger)), path)
+    return final_updates(spark, path, ["topic"]).select("topic", "n", "beta", "alpha")
 
 
-def stream_message_dedup(spark: SparkSession, data_dir: str, out: str | None = None,
-                         max_files_per_trigger: int | None = None,
-                         late_limit: str | None = None) -> DataFrame:
-    """Each message once, however often it was delivered.
+# --- deduplication ----------------------------------------------------------------------
+
+def unique_messages(messages: DataFrame, late_limit: str | None = None) -> DataFrame:
+    """Each message of a stream once (value decoded as text).
 
     Seen ids are kept in the state store (sharded by id across tasks).  Without
     ``late_limit`` every id is remembered, which is exact for any lateness; with a limit
     such as '6 hours', ids older than the watermark are forgotten and deliveries later
     than the limit are dropped, bounding the state.
     """
-    path = output_path(spark, out, "stream_message_dedup")
-    messages = decoded(table_stream(spark, data_dir, "xy_messages", max_files_per_trigger))
-    messages = messages.withColumnRenamed("text", "value")
+    text = decoded(messages).withColumnRenamed("text", "value")
     if late_limit:
-        unique = (messages.withWatermark("arrived", late_limit)
-                  .dropDuplicatesWithinWatermark(["msg_id"]))
-    else:
-        unique = messages.dropDuplicates(["msg_id"])
-    run_stream(unique, f"{path}/_checkpoint",
-               lambda batch, batch_id: write_batch(batch, f"{path}/messages", batch_id))
+        return (text.withWatermark("arrived", late_limit)
+                .dropDuplicatesWithinWatermark(["msg_id"]))
+    return text.dropDuplicates(["msg_id"])
+
+
+def start_message_dedup(messages: DataFrame, out: str, late_limit: str | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Append each new message of ``messages`` once to ``out/messages``."""
+    return run_stream(unique_messages(messages, late_limit), f"{out}/_checkpoint",
+                      lambda batch, batch_id: write_batch(batch, f"{out}/messages", batch_id),
+                      available_now=available_now)
+
+
+def stream_message_dedup(spark: SparkSession, data_dir: str, out: str | None = None,
+                         max_files_per_trigger: int | None = None,
+                         late_limit: str | None = None) -> DataFrame:
+    """Each message once, however often it was delivered (see ``unique_messages``)."""
+    path = output_path(spark, out, "stream_message_dedup")
+    start_message_dedup(_messages(spark, data_dir, max_files_per_trigger), path, late_limit)
     return (spark.read.parquet(f"{path}/messages")
             .select("msg_id", "topic", "arrived", "value"))

@@ -10,17 +10,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.parsing import parse_access_log
 from quarry.sources import keyed
 from quarry.sources.paths import output_path
-from quarry.streaming.runner import latest_updates, run_stream, write_batch
+from quarry.streaming.points import final_updates, start_updates
+from quarry.streaming.runner import run_stream
 from quarry.streaming.sources import table_stream
 
 DEFAULT_TABLE = "weblogs.access_log_stream"
 LOG_COLUMNS = ["id", "host", "datetime", "path", "bytes"]
 
 
+def start_log_load(lines: DataFrame, out: str, available_now: bool = True
+                   ) -> StreamingQuery:
+    """Append the parsed rows of a stream of (line) rows to the table folder ``out/table``."""
+    rows = parse_access_log(lines)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        ident = F.concat_ws("-", F.lit(str(batch_id)),
+                            F.monotonically_increasing_id().cast("string"))
+        keyed.append_to_table(batch.select(ident.alias("id"), *batch.columns),
+                              f"{out}/table", "batch", batch_id, ["host", "id"])
+
+    return run_stream(rows, f"{out}/_checkpoint", sink, available_now=available_now)
+
+
 def log_stream_load(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
                     out: str | None = None, max_files_per_trigger: int | None = None
                     ) -> DataFrame:
@@ -30,16 +46,7 @@ def log_stream_load(spark: SparkSession, data_dir: str, table: str = DEFAULT_TAB
     loaded are neither lost nor loaded twice.  Returns the table.
     """
     path = output_path(spark, out, "log_stream_load")
-    rows = parse_access_log(table_stream(spark, data_dir, "access_lines",
-                                         max_files_per_trigger))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        ident = F.concat_ws("-", F.lit(str(batch_id)),
-                            F.monotonically_increasing_id().cast("string"))
-        keyed.append_to_table(batch.select(ident.alias("id"), *batch.columns),
-                              f"{path}/table", "batch", batch_id, ["host", "id"])
-
-    run_stream(rows, f"{path}/_checkpoint", sink)
+    start_log_load(table_stream(spark, data_dir, "access_lines", max_files_per_trigger), path)
     namespace = table.split(".")[0] if "." in table else None
     if namespace:
         keyed.ensure_namespace(spark, namespace)
@@ -56,12 +63,13 @@ def stream_log_bytes_per_host(spark: SparkSession, data_dir: str, out: str | Non
     Returns the final totals: the latest emitted row of every host.
     """
     path = output_path(spark, out, "stream_log_bytes_per_host")
-    rows = parse_access_log(table_stream(spark, data_dir, "access_lines",
-                                         max_files_per_trigger))
-    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("requests"),
-                                      F.sum("bytes").alias("total_bytes"))
-    run_stream(totals, f"{path}/_checkpoint",
-               lambda batch, batch_id: write_batch(batch, f"{path}/updates", batch_id),
-               output_mode="update")
-    return latest_updates(spark.read.parquet(f"{path}/updates"), ["host"]).select(
-        "host", "requests", "total_bytes")
+    lines = table_stream(spark, data_dir, "access_lines", max_files_per_trigger)
+    start_updates(host_totals(lines), path)
+    return final_updates(spark, path, ["host"]).select("host", "requests", "total_bytes")
+
+
+def host_totals(lines: DataFrame) -> DataFrame:
+    """Streaming requests and total bytes per host of a stream of (line) rows."""
+    rows = parse_access_log(lines)
+    return rows.groupBy("host").agg(F.count(F.lit(1)).alias("requests"),
+                                    F.sum("bytes").alias("total_bytes"))
