@@ -122,3 +122,13 @@ def parse_xy(text: Column) -> tuple[Column, Column, Column]:
     ok = F.coalesce(
         (F.size(fields) >= 2) & x_text.rlike(number) & y_text.rlike(number), F.lit(False))
     return ok, x_text.try_cast("double"), y_text.try_cast("double")
+
+
+# --- JSON held in a text column ------------------------------------------------------
+
+def parse_json_fields(lines: DataFrame, schema: str, column: str = "value") -> DataFrame:
+    """The fields of the JSON object in ``column`` of each row, typed by ``schema``.
+
+    A line that is not a JSON object gives a row of NULLs (permissive parsing).
+    """
+    return lines.select(F.from_json(F.col(column), schema).alias("_json")).select("_json.*")
