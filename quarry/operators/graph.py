@@ -32,18 +32,26 @@ def source_part(node, parts: int):
     return F.pmod(F.xxhash64(node), F.lit(parts)).cast("int")
 
 
-def store_edges(edges: DataFrame, path: str, parts: int = 16) -> DataFrame:
+def edge_part_count(spark: SparkSession, minimum: int = 16, maximum: int = 4096) -> int:
+    """Hash partitions for an edge table: the session's shuffle partitions, kept in range."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", str(minimum)))
+    return max(minimum, min(maximum, shuffle))
+
+
+def store_edges(edges: DataFrame, path: str, parts: int) -> DataFrame:
     """Write (source, node) edges partitioned by a hash of ``source``; return them read back.
 
     Each search round records which partitions its new level's nodes hash to (at most
     ``parts`` values, observed while the level is written) and the next round reads
     only those partitions of the edge table, so rounds with small frontiers read a
-    fraction of the edges.  Each partition is written by one task, so it is one file
-    (split again on read when large).
+    fraction of the edges.  Rows are range-partitioned on (part, source, node) before
+    the write: tasks get even shares (a hub's edges are split over several tasks) and
+    each task writes the few partitions its range covers, so the table has about as
+    many files as tasks plus partitions.
     """
     spark = edges.sparkSession
     part = source_part(F.col("source"), parts).alias("part")
-    (edges.select("source", "node", part).repartition("part")
+    (edges.select("source", "node", part).repartitionByRange("part", "source", "node")
      .write.mode("overwrite").partitionBy("part").parquet(path))
     return spark.read.parquet(path)
 

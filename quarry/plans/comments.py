@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.functions.text import word_tokens
-from quarry.operators.graph import breadth_first, store_edges
+from quarry.operators.graph import breadth_first, edge_part_count, store_edges
 from quarry.operators.relational import latest_by_key, route_label, top_n_ties, top_ties
 from quarry.sources import keyed, sinks
 from quarry.sources.paths import fresh_path, output_path
 from quarry.sources.tables import read_table, spread
 
-# Hash partitions of the reply-link table (see ``operators.graph.store_edges``).
-LINK_PARTS = 16
-
 # Crawl-recency order used to pick the surviving row of a repeated comment id.
 RECENCY = ["retrieved_on", "score", "ups"]
 
@@ -244,12 +241,12 @@ def reply_depths(spark: SparkSession, comments: DataFrame, work: str) -> DataFra
     pairs = spark.read.parquet(pairs_path)
     roots = (pairs.where(F.col("parent_id").startswith("t3_"))
              .select(F.col("id").alias("node"), F.lit(None).cast("string").alias("parent")))
+    parts = edge_part_count(spark)
     links = store_edges(
         pairs.where(F.col("parent_id").startswith("t1_"))
         .select(F.substring("parent_id", 4, 1 << 30).alias("source"), F.col("id").alias("node")),
-        f"{work}/links", LINK_PARTS)
-    levels = breadth_first(spark, links, roots, f"{work}/levels", start=1,
-                           edge_parts=LINK_PARTS)
+        f"{work}/links", parts)
+    levels = breadth_first(spark, links, roots, f"{work}/levels", start=1, edge_parts=parts)
     ids = pairs.select("id").distinct()
     return ids.join(levels.select(F.col("node").alias("id"), F.col("distance").alias("depth")),
                     "id", "left")
