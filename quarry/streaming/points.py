@@ -12,7 +12,7 @@ table's stream to the end (available-now trigger) and returns the final result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,10 +25,15 @@ from quarry.streaming.sources import table_stream
 DEFAULT_TOPIC = "xy-1"
 
 
+def utf8_text(value: Column) -> Column:
+    """Bytes as UTF-8 text; invalid sequences become U+FFFD instead of failing the job
+    (``decode`` raises on malformed input)."""
+    return F.make_valid_utf8(value.cast("string"))
+
+
 def decoded(messages: DataFrame) -> DataFrame:
     """Messages with ``value`` decoded as UTF-8 text (invalid bytes replaced)."""
-    return messages.select("msg_id", "topic", "arrived",
-                           F.decode(F.col("value"), "UTF-8").alias("text"))
+    return messages.select("msg_id", "topic", "arrived", utf8_text(F.col("value")).alias("text"))
 
 
 def parsed_points(messages: DataFrame) -> DataFrame:

@@ -91,3 +91,16 @@ def test_log_stream_load_resumes_without_loss_or_repeats(spark, tmp_path):
     assert sorted((r.host, r.bytes) for r in rows) == [("h1", 5), ("h1", 5), ("h2", 7)]
     assert len({r.id for r in rows}) == 3
     assert table.where(F.col("datetime").isNull()).count() == 0
+
+
+def test_invalid_utf8_is_replaced_not_fatal(spark, tmp_path):
+    data = str(tmp_path / "data")
+    df = spark.createDataFrame(
+        [(1, "t", T0, bytearray(b"1 \xff 2")), (2, "t", T0, bytearray(b"3 4")),
+         (3, "t", T0, bytearray(b"\xc3\xa9 5"))],
+        "msg_id BIGINT, topic STRING, arrived TIMESTAMP_NTZ, value BINARY")
+    df.coalesce(1).write.parquet(os.path.join(data, "xy_messages.parquet"))
+    pts = points.xy_batch_fit(spark, data).first()
+    assert pts.n == 1
+    unique = {r.msg_id: r.value for r in stream.stream_message_dedup(spark, data).collect()}
+    assert unique == {1: "1 � 2", 2: "3 4", 3: "é 5"}
