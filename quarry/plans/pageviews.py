@@ -1,5 +1,8 @@
 """Page-view count jobs over hourly count files.
 
+Totals are exact 64-bit sums taken with ``try_sum``: a total that would overflow is NULL
+for its group instead of failing the whole job.
+
 Each raw row is one line of a count file with the file's path.  The hour comes from the
 file name; lines are validated by one whole-line pattern (four single-space-separated
 fields, counts of ASCII digits that fit 64 bits).  "Most viewed" jobs compute per-group
@@ -89,14 +92,14 @@ def language_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines, total views and total bytes per language per day."""
     rows = parsed_pagecounts(spark, data_dir)
     return rows.groupBy("language", F.substring("hour", 1, 8).alias("day")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("views").alias("views"),
-        F.sum("bytes").alias("bytes"))
+        F.count(F.lit(1)).alias("lines"), F.try_sum("views").alias("views"),
+        F.try_sum("bytes").alias("bytes"))
 
 
 def language_top_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title(s) with the largest weekly view total in each language (all ties)."""
     totals = (parsed_pagecounts(spark, data_dir)
-              .groupBy("language", "title").agg(F.sum("views").alias("views")))
+              .groupBy("language", "title").agg(F.try_sum("views").alias("views")))
     return top_ties(totals, ["language"], "views")
 
 

@@ -5,7 +5,9 @@ that do not match are dropped.  ``load_logs`` stores the parsed rows as a catalo
 keyed by (host, id), range-clustered by that key; the "stored" jobs read that table back,
 so a lookup of one host prunes files by the Parquet statistics of ``host``.  One crawler
 host writes a large share of the lines: per-host aggregates are partially aggregated
-in each task, and range clustering splits the hot host over several files.
+in each task, and range clustering splits the hot host over several files.  Byte totals
+are exact 64-bit sums taken with ``try_sum``: a total that would overflow is NULL for its
+group instead of failing the whole job.
 """
 
 from __future__ import annotations
@@ -69,7 +71,7 @@ def traffic_of_host(logs: DataFrame, host: str) -> DataFrame:
     return rows.agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("bytes") > 0).alias("nonzero_requests"),
-        F.coalesce(F.sum("bytes"), F.lit(0).cast("bigint")).alias("total_bytes"),
+        F.coalesce(F.try_sum("bytes"), F.lit(0).cast("bigint")).alias("total_bytes"),
     ).select(F.lit(host).alias("host"), "requests", "nonzero_requests", "total_bytes")
 
 
@@ -89,13 +91,13 @@ def bytes_per_host(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABL
                    out: str | None = None) -> DataFrame:
     """Total bytes served to every host, computed from the loaded log table."""
     load_logs(spark, data_dir, table, out)
-    return spark.table(table).groupBy("host").agg(F.sum("bytes").alias("total_bytes"))
+    return spark.table(table).groupBy("host").agg(F.try_sum("bytes").alias("total_bytes"))
 
 
 def request_bytes_correlation(logs: DataFrame) -> DataFrame:
     """Pearson r and r2 across hosts of (requests, total bytes)."""
     per_host = logs.groupBy("host").agg(F.count(F.lit(1)).alias("x"),
-                                        F.sum("bytes").alias("y"))
+                                        F.sum(F.col("bytes").cast("double")).alias("y"))
     return correlation(per_host, "x", "y")
 
 
@@ -116,14 +118,14 @@ def hourly_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = parsed_logs(spark, data_dir)
     hour = F.date_trunc("hour", F.col("datetime")).cast("timestamp_ntz").alias("hour")
     return logs.groupBy(hour).agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"),
+        F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("total_bytes"),
         F.count_distinct("host").alias("hosts"))
 
 
 def top_paths(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most requested paths (plus ties with the n-th), with bytes."""
     per_path = parsed_logs(spark, data_dir).groupBy("path").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"))
+        F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("total_bytes"))
     return top_n_ties(per_path, "requests", n).orderBy(F.desc("requests"), "path")
 
 
@@ -131,7 +133,7 @@ def host_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per host per calendar day (wall-clock date of the line)."""
     logs = parsed_logs(spark, data_dir)
     return logs.groupBy("host", F.to_date("datetime").alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"))
+        F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("total_bytes"))
 
 
 # --- the same results in plain SQL over the raw ``access_lines`` table -----------------

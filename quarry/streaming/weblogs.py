@@ -72,4 +72,4 @@ def host_totals(lines: DataFrame) -> DataFrame:
     """Streaming requests and total bytes per host of a stream of (line) rows."""
     rows = parse_access_log(lines)
     return rows.groupBy("host").agg(F.count(F.lit(1)).alias("requests"),
-                                    F.sum("bytes").alias("total_bytes"))
+                                    F.try_sum("bytes").alias("total_bytes"))
