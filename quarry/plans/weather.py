@@ -39,8 +39,8 @@ def widest_daily_ranges(observations: DataFrame) -> DataFrame:
     """(date, station, range) of the stations with the widest range on each day."""
     readings = observations.where(F.col("qflag").isNull()
                                   & F.col("observation").isin("TMAX", "TMIN"))
-    spans = readings.groupBy("date", "station").agg(
-        (F.max("value") - F.min("value")).alias("span"))
+    value = F.col("value").cast("bigint")
+    spans = readings.groupBy("date", "station").agg((F.max(value) - F.min(value)).alias("span"))
     widest = top_ties(spans, ["date"], "span")
     return widest.select("date", "station", (F.col("span") / 10).alias("range"))
 
@@ -62,7 +62,8 @@ WITH readings AS (
   SELECT date, station, value FROM observations
   WHERE qflag IS NULL AND observation IN ('TMAX', 'TMIN')),
 spans AS (
-  SELECT date, station, max(value) - min(value) AS span FROM readings
+  SELECT date, station, max(CAST(value AS BIGINT)) - min(CAST(value AS BIGINT)) AS span
+  FROM readings
   GROUP BY date, station),
 widest AS (
   SELECT date, max(span) AS span FROM spans GROUP BY date)
