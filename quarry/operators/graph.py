@@ -38,20 +38,39 @@ def edge_part_count(spark: SparkSession, minimum: int = 16, maximum: int = 4096)
     return max(minimum, min(maximum, shuffle))
 
 
-def store_edges(edges: DataFrame, path: str, parts: int) -> DataFrame:
-    """Write (source, node) edges partitioned by a hash of ``source``; return them read back.
-
-    Each search round records which partitions its new level's nodes hash to (at most
-    ``parts`` values, observed while the level is written) and the next round reads
-    only those partitions of the edge table, so rounds with small frontiers read a
-    fraction of the edges.  Rows are range-partitioned on (part, source, node) before
-    the write: tasks get even shares (a hub's edges are split over several tasks) and
-    each task writes the few partitions its range covers, so the table has about as
-    many files as tasks plus partitions.
+def store_edges(edges: DataFrame, path: str, parts: int, seeds: DataFrame | None = None
+                ) -> DataFrame:
+    """Write (source, node) edges for ``breadth_first``; return them read back.
+
+    Two things are added to each edge:
+
+    * ``part``, a hash of ``source``.  Each search round records which parts its new
+      level's nodes hash to (at most ``parts`` values, observed while the level is
+      written) and the next round reads only those parts, so rounds with small
+      frontiers read a fraction of the edges.
+    * with ``seeds`` (the search's start nodes), ``revisit``: whether the target can be
+      reached more than once, i.e. it has two or more incoming edges, or it is a seed
+      and has any.  Any other node has one way in and is found exactly once, so a round
+      only checks targets of ``revisit`` edges against the nodes already reached.  In a
+      tree-like graph (reply links) that set is small, and a round costs its frontier
+      rather than everything reached so far; in a graph where most nodes have several
+      incoming edges the flag buys nothing, so callers leave ``seeds`` out.
+
+    Rows are range-partitioned on (part, source, node) before the write: tasks get even
+    shares (a hub's edges are split over several tasks) and each writes the few parts
+    its range covers.
     """
     spark = edges.sparkSession
-    part = source_part(F.col("source"), parts).alias("part")
-    (edges.select("source", "node", part).repartitionByRange("part", "source", "node")
+    edges = edges.select("source", "node")
+    if seeds is not None:
+        indegree = edges.groupBy("node").agg(F.count(F.lit(1)).alias("_in"))
+        entered = seeds.select("node").join(indegree, "node", "left_semi")
+        again = indegree.where(F.col("_in") >= 2).select("node").unionByName(entered).distinct()
+        edges = (edges.join(again.withColumn("revisit", F.lit(True)), "node", "left")
+                 .select("source", "node",
+                         F.coalesce("revisit", F.lit(False)).alias("revisit")))
+    flagged = edges.withColumn("part", source_part(F.col("source"), parts))
+    (flagged.repartitionByRange("part", "source", "node")
      .write.mode("overwrite").partitionBy("part").parquet(path))
     return spark.read.parquet(path)
 
@@ -63,8 +82,9 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
     """Expand ``seeds`` along ``edges`` level by level.
 
     ``edges`` has columns (source, node); with ``edge_parts`` it is a table written by
-    ``store_edges`` with that many parts, whose layout lets each round read only the
-    edges of frontier nodes.  ``seeds`` has (node, parent) and, when
+    ``store_edges`` (for the same ``seeds``) with that many parts, whose layout lets
+    each round read only the edges of frontier nodes and check only revisitable nodes
+    against the nodes already reached.  ``seeds`` has (node, parent) and, when
     ``with_path``, an array ``path`` ending at the node.  Seeds get distance ``start``.
     The search stops after ``max_hops`` rounds (None: until no new node is found), or
     once ``stop_node`` has been reached.  When ``snapshot_dir`` is given, the rows found
@@ -73,6 +93,9 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
     Returns the reached nodes read back from ``work``: node, parent, distance[, path].
     """
     cols = ["node", "parent"] + (["path"] if with_path else [])
+    # With a ``revisit`` flag on the edges, levels are written partitioned by it and
+    # rounds read back only the reached nodes that another edge could lead to again.
+    tracked = "revisit" in edges.columns
 
     def write_level(level: DataFrame, distance: int) -> tuple[int, bool, list[int]]:
         """Write one level; return its row count, whether it holds ``stop_node`` and the
@@ -82,16 +105,24 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
                else F.lit(0))
         parts = (F.collect_set(source_part(F.col("node"), edge_parts)) if edge_parts
                  else F.array())
-        (level.observe(seen, F.count(F.lit(1)).alias("rows"), hit.alias("hit"),
-                       parts.alias("parts"))
-         .write.mode("overwrite").parquet(_level(work, distance)))
+        writer = level.observe(seen, F.count(F.lit(1)).alias("rows"), hit.alias("hit"),
+                               parts.alias("parts")).write.mode("overwrite")
+        if tracked:
+            writer = writer.partitionBy("revisit")
+        writer.parquet(_level(work, distance))
         metrics = seen.get
         return metrics["rows"], bool(metrics["hit"]), list(metrics["parts"] or [])
 
     def reached() -> DataFrame:
         return spark.read.parquet(work).select(*cols, F.col("distance").cast("int"))
 
-    _, stop, parts = write_level(seeds.select(*cols).distinct(), start)
+    first = seeds.select(*cols).distinct()
+    if tracked:
+        entered = (edges.where("revisit").select("node").distinct()
+                   .withColumn("_in", F.lit(True)))
+        first = (first.join(entered, "node", "left")
+                 .select(*cols, F.coalesce("_in", F.lit(False)).alias("revisit")))
+    _, stop, parts = write_level(first, start)
     distance, rounds = start, 0
     while not stop and (max_hops is None or rounds < max_hops):
         frontier = spark.read.parquet(_level(work, distance)).alias("f")
@@ -100,14 +131,19 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
         candidate = [F.col("e.node").alias("node"), F.col("f.node").alias("parent")]
         if with_path:
             candidate.append(F.concat(F.col("f.path"), F.array(F.col("e.node"))).alias("path"))
-        fresh = (step.select(*candidate)
-                 .join(reached().select("node"), on="node", how="left_anti"))
+        seen = spark.read.parquet(work)
+        if tracked:
+            candidate.append(F.col("e.revisit").alias("revisit"))
+            seen = seen.where(F.col("revisit").cast("boolean"))
+        fresh = step.select(*candidate).join(seen.select("node"), on="node", how="left_anti")
+        group = ["node"] + (["revisit"] if tracked else [])
         if with_path:
             # Keep the path of the smallest parent, together with that parent.
             best = F.min(F.struct("parent", "path")).alias("_best")
-            fresh = fresh.groupBy("node").agg(best).select("node", "_best.parent", "_best.path")
+            fresh = (fresh.groupBy(*group).agg(best)
+                     .select(*group, "_best.parent", "_best.path"))
         else:
-            fresh = fresh.groupBy("node").agg(F.min("parent").alias("parent"))
+            fresh = fresh.groupBy(*group).agg(F.min("parent").alias("parent"))
         found, stop, parts = write_level(fresh, distance + 1)
         rounds += 1
         if snapshot_dir:

@@ -245,7 +245,7 @@ def reply_depths(spark: SparkSession, comments: DataFrame, work: str) -> DataFra
     links = store_edges(
         pairs.where(F.col("parent_id").startswith("t1_"))
         .select(F.substring("parent_id", 4, 1 << 30).alias("source"), F.col("id").alias("node")),
-        f"{work}/links", parts)
+        f"{work}/links", parts, roots)
     levels = breadth_first(spark, links, roots, f"{work}/levels", start=1, edge_parts=parts)
     ids = pairs.select("id").distinct()
     return ids.join(levels.select(F.col("node").alias("id"), F.col("distance").alias("depth")),
