@@ -1,12 +1,12 @@
 """Page-view count jobs over hourly count files.
 
-Totals are exact 64-bit sums taken with ``try_sum``: a total that would overflow is NULL
-for its group instead of failing the whole job.
-
 Each raw row is one line of a count file with the file's path.  The hour comes from the
-file name; lines are validated by one whole-line pattern (four single-space-separated
-fields, counts of ASCII digits that fit 64 bits).  "Most viewed" jobs compute per-group
-maxima with partial aggregation and keep tied rows with a semi-join on (group, views).
+file name; a line is valid when it splits on single spaces into exactly four fields
+whose counts are ASCII digits that fit 64 bits.  "Most viewed" jobs compute per-group
+maxima with partial aggregation and keep tied rows with a semi-join on (group, views),
+which broadcasts the small table of maxima instead of shuffling the rows.  Totals are
+exact 64-bit sums taken with ``try_sum``: a total that would overflow is NULL for its
+group instead of failing the whole job.
 """
 
 from __future__ import annotations
