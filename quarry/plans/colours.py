@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.colour import lab_to_rgb, rgb_to_hsv, rgb_to_lab, rgb_to_lab_statement
 from quarry.operators.relational import number_rows
-from quarry.plans.models import SPLIT_SEED, load_model, save_model, split_by_key
+from quarry.plans.models import SPLIT_SEED, save_model, split_by_key
 from quarry.sources.paths import output_path
 from quarry.sources.tables import read_table
 
@@ -103,13 +103,15 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def classify(spark: SparkSession, data_dir: str, space: str, model_path: str | None
-             ) -> tuple[DataFrame, str]:
+             ) -> tuple[DataFrame, PipelineModel, str]:
+    """Fit on the training side, save the model to ``model_path`` (a fresh shared
+    folder when not given), and score the validation side."""
     samples = labelled(colour_samples(spark, data_dir))
     train, validation = split_by_key(samples, ["sample_id"])
     model = fit_colour_classifier(train, space)
     path = output_path(spark, model_path, f"colour_model_{space}")
     save_model(model, path)
-    return accuracy(predict_words(load_model(path), validation)), path
+    return accuracy(predict_words(model, validation)), model, path
 
 
 def colour_classify_rgb(spark: SparkSession, data_dir: str, model_path: str | None = None
@@ -140,8 +142,8 @@ def colour_decision_map(spark: SparkSession, data_dir: str, lum: float = 70,
                         resolution: int = 256, space: str = "lab",
                         model_path: str | None = None) -> DataFrame:
     """The fitted classifier's word for every cell of a LAB grid at fixed lightness."""
-    _, path = classify(spark, data_dir, space, model_path)
-    scored = predict_words(load_model(path), lab_grid(spark, lum, resolution))
+    _, model, _ = classify(spark, data_dir, space, model_path)
+    scored = predict_words(model, lab_grid(spark, lum, resolution))
     return scored.select("grid_a", "grid_b", "R", "G", "B",
                          F.col("predicted_word").alias("word"))
 

@@ -92,3 +92,15 @@ def test_previous_day_skips_gaps_and_predicts_next_day(spark, tmp_path):
     assert got == [(datetime.date(2020, 1, 2), 1.0)]
     nxt = temperatures.next_day_rows(temperatures.load_readings(spark, data)).collect()
     assert [(r.date, r.yesterday_tmax) for r in nxt] == [(datetime.date(2020, 1, 5), 4.0)]
+
+
+def test_saved_colour_model_scores_raw_rgb_like_the_fitted_one(spark, sf001, tmp_path):
+    from quarry.plans.models import load_model
+    path = str(tmp_path / "lab_model")
+    _, model, saved = colours.classify(spark, sf001, "lab", path)
+    assert saved == path
+    fresh = spark.createDataFrame([(250, 10, 5), (10, 10, 240), (128, 128, 128)],
+                                  "R INT, G INT, B INT")
+    in_memory = [r.predicted_word for r in colours.predict_words(model, fresh).collect()]
+    reloaded = [r.predicted_word for r in colours.predict_words(load_model(path), fresh).collect()]
+    assert in_memory == reloaded and all(w is not None for w in reloaded)
