@@ -1,5 +1,8 @@
 """Build small input tables for tests in the on-disk layout the jobs read."""
 
+# Every row built in this module (comments, log lines, page counts, messages,
+# readings, orders) is made up for the tests.
+
 from __future__ import annotations
 
 import os

@@ -1,3 +1,5 @@
+# Every row built in this module (comments, log lines, page counts, messages,
+# readings, orders) is made up for the tests.
 import os
 
 from pyspark.sql import functions as F

@@ -1,5 +1,8 @@
 """Colour features and the MLlib jobs (thresholds, since trained models are not fixed)."""
 
+# Every row built in this module (comments, log lines, page counts, messages,
+# readings, orders) is made up for the tests.
+
 import datetime
 
 from pyspark.sql import functions as F

@@ -1,5 +1,8 @@
 """Jobs stay exact when one key holds a third of the rows (checked by brute force)."""
 
+# Every row built in this module (comments, log lines, page counts, messages,
+# readings, orders) is made up for the tests.
+
 import collections
 import random
 

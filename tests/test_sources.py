@@ -1,5 +1,8 @@
 """Round trips through the sinks and raw readers."""
 
+# Every row built in this module (comments, log lines, page counts, messages,
+# readings, orders) is made up for the tests.
+
 import gzip
 import os
 

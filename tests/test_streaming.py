@@ -1,5 +1,8 @@
 """Streaming jobs: the final state must not depend on batching, stops or restarts."""
 
+# Every row built in this module (comments, log lines, page counts, messages,
+# readings, orders) is made up for the tests.
+
 import datetime
 import os
 

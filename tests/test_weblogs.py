@@ -1,3 +1,5 @@
+# Every row built in this module (comments, log lines, page counts, messages,
+# readings, orders) is made up for the tests.
 from quarry.plans import weblogs
 from quarry.sources.paths import fresh_path
 from tests.oracle import assert_same
