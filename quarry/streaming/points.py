@@ -161,6 +161,19 @@ def stream_regression_per_topic(spark: SparkSession, data_dir: str, out: str | N
 
 # --- deduplication ----------------------------------------------------------------------
 
+# Copies of one message are first deduplicated within this many sub-keys, so a message
+# delivered very many times is spread over that many tasks instead of one.
+DEDUP_SPREAD = 1024
+
+
+def delivery_salt(buckets: int = DEDUP_SPREAD) -> Column:
+    """A per-delivery number for file streams: a hash of the file and the row's position
+    in it, which differs between copies of a message and is the same when a batch is
+    replayed."""
+    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return F.pmod(position, F.lit(buckets))
+
+
 def unique_messages(messages: DataFrame, late_limit: str | None = None) -> DataFrame:
     """Each message of a stream once (value decoded as text).
 
@@ -168,12 +181,27 @@ def unique_messages(messages: DataFrame, late_limit: str | None = None) -> DataF
     ``late_limit`` every id is remembered, which is exact for any lateness; with a limit
     such as '6 hours', ids older than the watermark are forgotten and deliveries later
     than the limit are dropped, bounding the state.
+
+    When ``messages`` carries a ``_salt`` column (``delivery_salt``), copies are first
+    deduplicated per (msg_id, _salt) and then per msg_id: the first step spreads a
+    message delivered many times over many tasks, and the second sees at most one row
+    per salt value for it.
     """
-    text = decoded(messages).withColumnRenamed("text", "value")
+    salted = "_salt" in messages.columns
+    text = messages.select("msg_id", "topic", "arrived",
+                           utf8_text(F.col("value")).alias("value"),
+                           *(["_salt"] if salted else []))
     if late_limit:
-        return (text.withWatermark("arrived", late_limit)
-                .dropDuplicatesWithinWatermark(["msg_id"]))
-    return text.dropDuplicates(["msg_id"])
+        # Watermarks need a TIMESTAMP; ``arrived`` is a wall-clock TIMESTAMP_NTZ.
+        text = (text.withColumn("_event_time", F.col("arrived").cast("timestamp"))
+                .withWatermark("_event_time", late_limit))
+
+    def once(df: DataFrame, key: list[str]) -> DataFrame:
+        return df.dropDuplicatesWithinWatermark(key) if late_limit else df.dropDuplicates(key)
+
+    if salted:
+        text = once(text, ["msg_id", "_salt"]).drop("_salt")
+    return once(text, ["msg_id"]).select("msg_id", "topic", "arrived", "value")
 
 
 def start_message_dedup(messages: DataFrame, out: str, late_limit: str | None = None,
@@ -189,6 +217,7 @@ def stream_message_dedup(spark: SparkSession, data_dir: str, out: str | None = N
                          late_limit: str | None = None) -> DataFrame:
     """Each message once, however often it was delivered (see ``unique_messages``)."""
     path = output_path(spark, out, "stream_message_dedup")
-    start_message_dedup(_messages(spark, data_dir, max_files_per_trigger), path, late_limit)
+    messages = _messages(spark, data_dir, max_files_per_trigger)
+    start_message_dedup(messages.withColumn("_salt", delivery_salt()), path, late_limit)
     return (spark.read.parquet(f"{path}/messages")
             .select("msg_id", "topic", "arrived", "value"))

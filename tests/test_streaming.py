@@ -107,3 +107,17 @@ def test_invalid_utf8_is_replaced_not_fatal(spark, tmp_path):
     assert pts.n == 1
     unique = {r.msg_id: r.value for r in stream.stream_message_dedup(spark, data).collect()}
     assert unique == {1: "1 � 2", 2: "3 4", 3: "é 5"}
+
+
+def test_dedup_of_a_message_delivered_very_often(spark, tmp_path):
+    data = str(tmp_path / "data")
+    rows = [(7 if i % 3 == 0 else i, "t", f"{i} {i}") for i in range(3000)]
+    add_messages(spark, data, rows[:1500], 0)
+    out = str(tmp_path / "out")
+    stream.stream_message_dedup(spark, data, out)
+    add_messages(spark, data, rows[1500:], 1)
+    unique = stream.stream_message_dedup(spark, data, out).collect()
+    ids = [r.msg_id for r in unique]
+    assert len(ids) == len(set(ids)) == len({r[0] for r in rows})
+    late = stream.stream_message_dedup(spark, data, str(tmp_path / "late"), late_limit="1 day")
+    assert late.count() == len({r[0] for r in rows})
