@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {k: _value(v) for k, v in kwargs.items()}
     if args.out:
         accepted = inspect.signature(fn).parameters
-        key = "out" if "out" in accepted else ("model_path" if "model_path" in accepted else None)
+        key = next((k for k in ("out", "work", "model_path") if k in accepted), None)
         if key is None:
             parser.error(f"{args.job} writes no output")
         kwargs[key] = args.out
