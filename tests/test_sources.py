@@ -75,3 +75,17 @@ def test_json_fields_from_text_lines(spark, tmp_path):
     schema = "subreddit STRING, score INT, author STRING"
     rows = parse_json_fields(read_text(spark, str(path)), schema).collect()
     assert [tuple(r) for r in rows] == [("news", 3, "a"), ("art", None, "b"), (None, None, None)]
+
+
+def test_gzip_inputs_are_spread_over_slots(spark, tmp_path):
+    folder = tmp_path / "gz"
+    folder.mkdir()
+    with gzip.open(folder / "pagecounts-20160801-120000.gz", "wt") as f:
+        f.write("".join(f"en T{i} {i} 1\n" for i in range(2000)))
+    lines = raw.pagecount_files(spark, str(folder))
+    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert lines.count() == 2000
+    plain = tmp_path / "plain"
+    plain.mkdir()
+    (plain / "a.txt").write_text("1: 2\n")
+    assert raw.adjacency_text(spark, str(plain)).count() == 1
