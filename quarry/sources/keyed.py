@@ -42,15 +42,23 @@ def replace_keyed_table(df: DataFrame, table: str, key: list[str], path: str,
                         partitions: int | None = None) -> DataFrame:
     """Replace catalog table ``table`` (``namespace.name``) with ``df`` stored at ``path``.
 
-    Returns the table as read back from the catalog.
+    The new rows are written to ``path`` first.  An existing table with the same columns
+    is then repointed at it, so readers switch from the old rows to the new ones at once
+    and a stop before the switch leaves the old table; otherwise the table is created
+    (or re-created with the new columns).  Returns the table as read back.
     """
     spark = df.sparkSession
     namespace = table.split(".")[0] if "." in table else None
     if namespace:
         ensure_namespace(spark, namespace)
     write_clustered(df, path, key, partitions)
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(table)}")
-    spark.catalog.createTable(table, path=path, source="parquet")
+    written = spark.read.parquet(path).schema
+    if spark.catalog.tableExists(table) and spark.table(table).schema == written:
+        spark.sql(f"ALTER TABLE {_quoted(table)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quoted(table)}")
+        spark.catalog.createTable(table, path=path, source="parquet")
     spark.sql(f"ALTER TABLE {_quoted(table)} SET TBLPROPERTIES "
               f"('quarry.key' = '{','.join(key)}')")
     return spark.table(table)
