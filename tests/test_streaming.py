@@ -121,3 +121,22 @@ def test_dedup_of_a_message_delivered_very_often(spark, tmp_path):
     assert len(ids) == len(set(ids)) == len({r[0] for r in rows})
     late = stream.stream_message_dedup(spark, data, str(tmp_path / "late"), late_limit="1 day")
     assert late.count() == len({r[0] for r in rows})
+
+
+def test_host_totals_resume_after_a_stop(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    folder = os.path.join(data, "access_lines.parquet")
+    ok = '{} - - [01/Jul/2018:10:20:30 -0400] "GET /a HTTP/1.0" 200 {}'
+
+    def add(rows):
+        spark.createDataFrame(rows, "line STRING, file_name STRING").coalesce(1) \
+            .write.mode("append").parquet(folder)
+
+    add([(ok.format("h1", 5), "f"), (ok.format("h2", 1), "f"), ("junk", "f")])
+    first = {r.host: (r.requests, r.total_bytes)
+             for r in stream_logs.stream_log_bytes_per_host(spark, data, out).collect()}
+    assert first == {"h1": (1, 5), "h2": (1, 1)}
+    add([(ok.format("h1", 7), "g"), (ok.format("h3", 0), "g")])
+    again = {r.host: (r.requests, r.total_bytes)
+             for r in stream_logs.stream_log_bytes_per_host(spark, data, out).collect()}
+    assert again == {"h1": (2, 12), "h2": (1, 1), "h3": (1, 0)}
