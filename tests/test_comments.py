@@ -133,3 +133,16 @@ def test_number_rows_is_a_total_numbering(spark):
     by_n = sorted(numbered, key=lambda r: r.n)
     assert [(r.k, r.v) for r in by_n] == sorted(((r.k, r.v) for r in numbered),
                                                 key=lambda kv: (-kv[0], kv[1]))
+
+
+def test_rerun_replaces_partitioned_output(spark, tmp_path):
+    out = str(tmp_path / "split")
+    first = str(tmp_path / "first")
+    write_table(spark, first, "comment_dump",
+                [comment_row("a", "news", 5, "x"), comment_row("b", "news", -1, "y")])
+    comments.comment_split(spark, first, out)
+    second = str(tmp_path / "second")
+    write_table(spark, second, "comment_dump", [comment_row("c", "news", 3, "z")])
+    rows = comments.comment_split(spark, second, out).collect()
+    assert [(r.author, r.polarity) for r in rows] == [("z", "positive")]
+    assert not os.path.exists(os.path.join(out, "polarity=negative"))
