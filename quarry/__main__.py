@@ -22,6 +22,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print its first rows."""
     parser = argparse.ArgumentParser(prog="quarry")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -47,4 +47,5 @@ def job(name: str) -> Callable:
 
 
 def names() -> list[str]:
+    """Every runnable job name."""
     return list(_NAMES)

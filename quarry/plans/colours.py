@@ -24,6 +24,7 @@ HIDDEN_UNITS = 40
 
 
 def colour_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled colour samples, read with their fixed schema."""
     return read_table(spark, data_dir, "colour_samples")
 
 

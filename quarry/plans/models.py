@@ -35,4 +35,5 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """A fitted pipeline saved by ``save_model``."""
     return PipelineModel.load(path)

@@ -34,6 +34,7 @@ def daily_readings(readings: DataFrame) -> DataFrame:
 
 def load_readings(spark: SparkSession, data_dir: str, table: str = "tmax_readings"
                   ) -> DataFrame:
+    """Daily readings of ``table``: one row per (station, date) with a non-NULL tmax."""
     return daily_readings(read_table(spark, data_dir, table))
 
 
@@ -82,6 +83,8 @@ def scores(predictions: DataFrame) -> tuple[float, float]:
 
 def train(spark: SparkSession, data_dir: str, model_path: str | None, use_yesterday: bool
           ) -> tuple[DataFrame, str]:
+    """Fit on the training side of the split, save to ``model_path`` (a fresh shared
+    folder when not given) and score the validation side; returns (scores, path)."""
     readings = load_readings(spark, data_dir)
     rows = with_yesterday(readings) if use_yesterday else readings
     # Fitting, scoring and counting all read the feature rows: build them once and keep

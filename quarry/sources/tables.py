@@ -24,6 +24,7 @@ KNOWN_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` is stored under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

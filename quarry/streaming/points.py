@@ -51,7 +51,8 @@ def counting_points(messages: DataFrame, topic: str | None = None) -> DataFrame:
     return points.select("msg_id", "topic", "x", "y")
 
 
-def fit_columns(x, y):
+def fit_columns(x: Column, y: Column) -> list[Column]:
+    """Aggregate expressions n, beta and alpha of the least-squares line of y on x."""
     n, beta, alpha = least_squares(x, y)
     return [n.alias("n"), beta.alias("beta"), alpha.alias("alpha")]
 
