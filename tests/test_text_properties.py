@@ -31,7 +31,8 @@ def spark_tokens(spark, texts, fn):
     return [r.tokens for r in sorted(rows, key=lambda r: r.i)]
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, derandomize=True,
+          suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=40, max_size=40))
 def test_tokenizers_match_a_plain_python_tokenizer(spark, texts):
     assert spark_tokens(spark, texts, whitespace_tokens) == \
@@ -41,7 +42,8 @@ def test_tokenizers_match_a_plain_python_tokenizer(spark, texts):
     assert got == want
 
 
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, derandomize=True,
+          suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=20, max_size=20))
 def test_ascii_case_does_not_change_normalized_words(spark, texts):
     swapped = ["".join(c.swapcase() if c.isascii() else c for c in t) for t in texts]
