@@ -1,6 +1,7 @@
 """Command line: ``python -m quarry <job> <data_dir> [--out PATH] [name=value ...]``.
 
-Runs one job and prints its first rows.  ``name=value`` pairs become keyword arguments
+Runs one job and prints its first rows (or, with ``--explain``, the physical plan of its
+result).  ``name=value`` pairs become keyword arguments
 (values are read as Python literals when they parse as one, e.g. ``keys=[1,2,3]``).
 """
 
@@ -30,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="output folder (jobs that write)")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan of the result instead of rows")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(jobs.names()))
@@ -44,7 +47,11 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"{args.job} writes no output")
         kwargs[key] = args.out
     spark = build_session(f"quarry-{args.job}")
-    fn(spark, args.data_dir, **kwargs).show(args.show, truncate=False)
+    result = fn(spark, args.data_dir, **kwargs)
+    if args.explain:
+        result.explain("formatted")
+    else:
+        result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

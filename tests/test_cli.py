@@ -19,3 +19,10 @@ def test_runs_a_job_with_an_output_folder(spark, capsys, tmp_path):
     main(["temp_range", data, "--out", out, "--show", "3"])
     assert "station" in capsys.readouterr().out
     assert any(f.startswith("part-") for f in os.listdir(out))
+
+
+def test_explain_prints_the_plan(spark, capsys):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    main(["subreddit_score_stats", data, "--explain"])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "HashAggregate" in out
