@@ -50,11 +50,12 @@ def latest_by_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     Rows still tied on ``order`` are interchangeable; the remaining columns break the tie.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+    packed = F.struct(*[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)],
                       *[F.col(c) for c in rest])
     best = df.groupBy(*key).agg(F.max(packed).alias("_best"))
-    return best.select(*key, *[F.col(f"_best.o{i}").alias(c) for i, c in enumerate(order)],
-                       *[F.col(f"_best.{c}").alias(c) for c in rest]).select(*df.columns)
+    ordered = [F.col(f"_best._order{i}").alias(c) for i, c in enumerate(order)]
+    return best.select(*key, *ordered, *[F.col(f"_best.{c}").alias(c) for c in rest]) \
+        .select(*df.columns)
 
 
 def upsert_by_key(table: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
