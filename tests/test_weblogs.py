@@ -55,3 +55,15 @@ def test_log_jobs_on_odd_rows(spark, odd):
                 weblogs.BYTES_PER_HOST_SQL)
     assert_same(weblogs.top_paths(spark, odd), odd, weblogs.MOST_REQUESTED_PATHS_SQL)
     assert_same(weblogs.hourly_log_stats(spark, odd), odd, weblogs.HOURLY_TRAFFIC_SQL)
+
+
+def test_keyed_table_records_its_key(spark, tmp_path):
+    data = str(tmp_path / "data")
+    write_table(spark, data, "access_lines", [line("h1", 1), line("h2", 2)])
+    weblogs.load_logs(spark, data, "test_weblogs.keyed", fresh_path(spark, "keyed"))
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES test_weblogs.keyed").collect()}
+    assert props["quarry.key"] == "host,id"
+    # A second load with the same columns repoints the table at the new rows.
+    write_table(spark, data, "access_lines", [line("h3", 3)])
+    again = weblogs.load_logs(spark, data, "test_weblogs.keyed", fresh_path(spark, "keyed"))
+    assert [r.host for r in again.collect()] == ["h3"]
