@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.colour import lab_to_rgb, rgb_to_hsv, rgb_to_lab, rgb_to_lab_statement
 from quarry.operators.relational import number_rows
-from quarry.plans.models import SPLIT_SEED, save_model, split_by_key
+from quarry.plans.models import SPLIT_SEED, load_model, save_model, split_by_key
 from quarry.sources.paths import output_path
 from quarry.sources.tables import read_table
 
@@ -141,9 +141,18 @@ def lab_grid(spark: SparkSession, lum: float, resolution: int) -> DataFrame:
 
 def colour_decision_map(spark: SparkSession, data_dir: str, lum: float = 70,
                         resolution: int = 256, space: str = "lab",
-                        model_path: str | None = None) -> DataFrame:
-    """The fitted classifier's word for every cell of a LAB grid at fixed lightness."""
-    _, model, _ = classify(spark, data_dir, space, model_path)
+                        model_path: str | None = None, fitted: str | None = None
+                        ) -> DataFrame:
+    """The fitted classifier's word for every cell of a LAB grid at fixed lightness.
+
+    The classifier is fitted on the samples as in ``colour_classify_lab`` (``space``
+    'lab') or ``colour_classify_rgb`` ('rgb') and saved to ``model_path``; pass
+    ``fitted`` (the path of a model saved by either) to score with it instead.
+    """
+    if fitted is not None:
+        model = load_model(fitted)
+    else:
+        _, model, _ = classify(spark, data_dir, space, model_path)
     scored = predict_words(model, lab_grid(spark, lum, resolution))
     return scored.select("grid_a", "grid_b", "R", "G", "B",
                          F.col("predicted_word").alias("word"))

@@ -107,3 +107,13 @@ def test_saved_colour_model_scores_raw_rgb_like_the_fitted_one(spark, sf001, tmp
     in_memory = [r.predicted_word for r in colours.predict_words(model, fresh).collect()]
     reloaded = [r.predicted_word for r in colours.predict_words(load_model(path), fresh).collect()]
     assert in_memory == reloaded and all(w is not None for w in reloaded)
+
+
+def test_decision_map_can_reuse_a_saved_model(spark, sf001, tmp_path):
+    path = str(tmp_path / "rgb_model")
+    colours.colour_classify_rgb(spark, sf001, path)
+    grid = colours.colour_decision_map(spark, sf001, resolution=8, fitted=path)
+    rows = grid.collect()
+    assert len(rows) == 64 and {(r.grid_a, r.grid_b) for r in rows} == \
+        {(i, j) for i in range(8) for j in range(8)}
+    assert all(0 <= r.R <= 255 and 0 <= r.G <= 255 and 0 <= r.B <= 255 for r in rows)
