@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.paths import staged
+
 
 def _level(work: str, distance: int) -> str:
     return f"{work}/distance={distance}"
@@ -154,3 +156,47 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
             break
         distance += 1
     return reached()
+
+
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    """Each (source, target) with ``least``, the smallest of its source and its targets."""
+    least = links.groupBy("source").agg(F.min("target").alias("least"))
+    return links.join(least.withColumn("least", F.least("source", "least")), "source")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the undirected ``edges`` (source, target).
+
+    ``component`` is the smallest node that can be reached.  Rounds alternate between
+    pointing every larger neighbour of a node, and then the node and its smaller
+    neighbours, at the smallest node around it.  Links turn into stars in a number of
+    rounds that grows with the logarithm of the longest path, and their number never
+    grows.  A node's smallest neighbour is a partial aggregate, so a node with very many
+    links is no single task.  Every round is written to shared storage.
+    """
+    both = edges.where("source IS NOT NULL AND target IS NOT NULL")
+    alone = edges.where("source = target").select(F.col("source").alias("node"))
+    down = staged(both.where("source <> target").select(
+        F.greatest("source", "target").alias("source"),
+        F.least("source", "target").alias("target")).distinct(), "component_links")
+    before = None
+    while True:
+        size = down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("source", "target").cast(
+            "decimal(38,0)"))).first()
+        if size == before or not size[0]:
+            break
+        before = size
+        around = down.unionByName(down.select(F.col("target").alias("source"),
+                                              F.col("source").alias("target")))
+        larger = _smallest_neighbour(around).where("target > source").select(
+            F.col("target").alias("source"), F.col("least").alias("target")).distinct()
+        near = _smallest_neighbour(larger)
+        down = staged(near.select("source", F.col("least").alias("target")).unionByName(
+            near.where("target <> least").select(F.col("target").alias("source"),
+                                                 F.col("least").alias("target"))).distinct(),
+            "component_links")
+    found = down.select(F.col("source").alias("node"), F.col("target").alias("component"))
+    roots = down.select(F.col("target").alias("node"), F.col("target").alias("component"))
+    return found.unionByName(roots.distinct()).unionByName(
+        alone.distinct().withColumn("component", F.col("node"))).groupBy("node").agg(
+        F.min("component").alias("component"))
