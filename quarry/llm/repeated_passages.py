@@ -110,7 +110,15 @@ def locate(texts: list[list[bytes]], repeated: list[np.ndarray], width: int) ->
     automaton.make_automaton()
     found = []
     for words in texts:
-        ends = [end for end, _ in automaton.iter(tuple(map(ids.get, words, repeat(0))))]
+        numbers = np.fromiter(map(ids.get, words, repeat(0)), np.int64, len(words))
+        # A word of no phrase sends the automaton back to its start, and no phrase fits
+        # between two such words that are closer than ``width``.
+        cuts = np.concatenate([[-1], np.flatnonzero(numbers == 0), [len(words)]])
+        ends: list[int] = []
+        for gap in np.flatnonzero(np.diff(cuts) > width).tolist():
+            first = int(cuts[gap]) + 1
+            ends += [first + end for end, _ in automaton.iter(
+                tuple(numbers[first:int(cuts[gap + 1])].tolist()))]
         steps = np.zeros(len(words) + 1, np.int64)
         np.add.at(steps, np.array(ends, np.int64) + 1, -1)
         np.add.at(steps, np.array(ends, np.int64) + 1 - width, 1)
