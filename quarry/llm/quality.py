@@ -108,19 +108,20 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     sketches = staged(measured.where("NOT base_failed").groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]),
         "quality_sketches")
-    merged = sketches.agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
+    merged = sketches.agg(F.count(F.lit(1)).alias("groups"), *[
+        F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES]).where("groups > 0")
     quartiles = F.array(F.lit(0.25), F.lit(0.75))
     own = sketches.where(F.col("n") >= min_group).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
         *[F.kll_sketch_get_quantile_double(m, quartiles).alias(f"_{m}") for m in MEASURES])
     # One row with three pairs of numbers.
     overall = merged.select(*[F.kll_sketch_get_quantile_double(f"all_{m}", quartiles).alias(m)
-                              for m in MEASURES]).first().asDict()
+                              for m in MEASURES]).first()
     joined = measured.join(own, F.col("lang").eqNullSafe(F.col("_lang"))
                            & F.col("source").eqNullSafe(F.col("_source")), "left")
     outlier = F.lit(False)
     for measure, least in MEASURES.items():
-        every = F.lit(overall[measure]).cast("array<double>")
+        every = F.lit(overall[measure] if overall else None).cast("array<double>")
         q = F.coalesce(F.col(f"_{measure}"), every)
         margin = reach * F.greatest(q[1] - q[0], F.lit(least))
         outlier = outlier | F.coalesce(
