@@ -52,7 +52,7 @@ def token_counts(docs: DataFrame, text: str = "text", tokenizer: str | None = No
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(shared.value.encode(t)) + 1 for t in texts], dtype="int64")
+        return pd.Series([shared.value.count(t) + 1 for t in texts], dtype="int64")
 
     return count(F.coalesce(F.col(text), F.lit("")))
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import tiktoken
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
+WIDE_GAP = re.compile(r" \s")
 PIECE = 20_000
+REMEMBERED = 300_000
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -30,9 +33,29 @@ class Subwords:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self._encoding = None
+        self._sizes: dict[str, int] = {}
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "_encoding": None}
+        return {"ranks": self.ranks, "_encoding": None, "_sizes": {}}
+
+    def count(self, text: str) -> int:
+        """``len(encode(text))``, remembering the sizes of words.
+
+        A blank and what follows it up to the next blank are encoded alike wherever they
+        stand, unless more white space follows the blank.
+        """
+        if WIDE_GAP.search(text) or text.endswith(" "):
+            return len(self.encode(text))
+        first, *words = text.split(" ")
+        total, sizes = len(self.encode(first)), self._sizes
+        for word in words:
+            size = sizes.get(word)
+            if size is None:
+                size = len(self.encode(" " + word))
+                if len(sizes) < REMEMBERED and len(word) < 40:
+                    sizes[word] = size
+            total += size
+        return total
 
     def encode(self, text: str) -> list[int]:
         """Ids of whole ``text``.

@@ -14,7 +14,6 @@ into a probability, fitted on labelled texts that the models have not counted.
 
 from __future__ import annotations
 
-from collections import Counter
 from itertools import repeat
 
 import numpy as np
@@ -35,32 +34,50 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(LETTERS).split()
 
 
+def _contexts(flat: np.ndarray, size: int
+              ) -> tuple[np.ndarray, np.ndarray, dict[tuple[int, int], int]]:
+    """In how many contexts each word number, all pairs that a word begins, and each pair
+    of several contexts occur in texts split by 0."""
+    words = np.unique(flat[:-1] * size + flat[1:]) % size
+    a, b = flat[1:-1], flat[2:]
+    inside = (a > 0) & (b > 0)
+    pairs, which = np.unique(a[inside] * size + b[inside], return_inverse=True)
+    before = np.unique(flat[:-2][inside] * len(pairs) + which)
+    seen = np.bincount(before % max(1, len(pairs)), minlength=len(pairs))
+    often = seen > 1
+    return (np.bincount(words, minlength=size), np.bincount(pairs // size, seen, size),
+            dict(zip(zip((pairs[often] // size).tolist(), (pairs[often] % size).tolist()),
+                     seen[often].tolist())))
+
+
 class ClassModels:
     """Per word and per word pair, how much likelier the toxic model finds it."""
 
-    def __init__(self, toxic: list[list[bytes]], ordinary: list[list[bytes]],
+    def __init__(self, toxic: list[bytes], ordinary: list[bytes],
                  discount: float = 8.0, stretch: int = 3) -> None:
         self.stretch = stretch
-        counts = [(Counter(w for _, w in {p for t in texts for p in zip([b"", *t], t)}),
-                   Counter(p[1:] for p in {p for t in texts for p in zip([b"", *t], t, t[1:])}))
-                  for texts in (toxic, ordinary)]
+        numbers: dict[bytes, int] = {}
+        flats = [np.concatenate([[0], *(np.array([numbers.setdefault(w, len(numbers) + 1) for w in words_of(t)]
+                                                 + [0], np.int64) for t in texts), [0]]).astype(np.int64)
+                 for texts in (toxic, ordinary)]
+        counts = [_contexts(flat, len(numbers) + 1) for flat in flats]
+        for n, *_ in counts:
+            n[0] = 0
+        known = np.flatnonzero(np.maximum(counts[0][0], counts[1][0]) > discount)
+        place = {k: j for j, k in enumerate(known.tolist(), 1)}
+        self.ids = {w: place[k] for w, k in numbers.items() if k in place}  # 0 is any other word
         contexts = counts[0][0] + counts[1][0]
-        known = sorted(w for w in counts[0][0].keys() | counts[1][0].keys()
-                       if max(c[0][w] for c in counts) > discount)
-        self.ids = {w: k for k, w in enumerate(known, 1)}  # 0 is any other word
-        shared = np.array([1, *(contexts[w] + 1 for w in known)], float)
-        shared /= sum(contexts.values()) + len(contexts) + 1
+        shared = np.array([1, *(contexts[known] + 1)], float)
+        shared /= contexts.sum() + len(numbers) + 1
         words, backoffs, pairs = [], [], []
-        for unigrams, bigrams in counts:
-            own = np.array([0, *(unigrams[w] for w in known)], float)
-            total = max(own.sum(), sum(unigrams.values()), 1)
+        for unigrams, begun, bigrams in counts:
+            own = np.array([0, *unigrams[known]], float)
+            total = max(unigrams.sum(), 1)
             taken = np.maximum(own - discount, 0)
             words.append(taken / total + (1 - taken.sum() / total) * shared)
-            kept = {(self.ids[a], self.ids[b]): n - discount for (a, b), n in bigrams.items()
-                    if n > discount and a in self.ids and b in self.ids}
-            after: Counter = Counter()
-            for (a, _), n in bigrams.items():
-                after[self.ids.get(a, 0)] += n
+            after = np.array([0, *begun[known]])
+            kept = {(place[a], place[b]): n - discount for (a, b), n in bigrams.items()
+                    if n > discount and a in place and b in place}
             left = np.ones(len(known) + 1)
             for (a, _), n in kept.items():
                 left[a] -= n / after[a]
@@ -122,15 +139,15 @@ def train_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "tex
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
     sample = labelled_sample(rows, "toxic", F.col("doc_id"), per_class)
     labels = np.array(sample["toxic"].to_pylist(), np.int64)
-    texts = [words_of(t) for t in sample["text"].to_pylist()]
+    texts = sample["text"].to_pylist()
     order = np.arange(len(texts))
-    counted = [t for k, t in zip(order, texts) if k % 4]
+    counted = [t for k, t in enumerate(texts) if k % 4]
     kinds = labels[order % 4 > 0]
     models = ClassModels([t for t, y in zip(counted, kinds) if y == 1],
                          [t for t, y in zip(counted, kinds) if y == 0])
     rest = order % 4 == 0
     if len(set(labels[rest].tolist())) > 1:
-        models.calibrate(np.array([models.difference(t) for t, r in zip(texts, rest) if r]),
+        models.calibrate(np.array([models.difference(words_of(t)) for t, r in zip(texts, rest) if r]),
                          labels[rest], share)
     return models
 
