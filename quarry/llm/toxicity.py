@@ -127,17 +127,20 @@ class ClassModels:
         return float(1 / (1 + np.exp(-np.clip(self.slope * difference + self.offset, -30, 30))))
 
 
-def train_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   toxic: str = "toxic", per_class: int = 4000) -> ClassModels:
+def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
+                   text: str = "text", toxic: str = "toxic", per_class: int = 4000) -> ClassModels:
     """Fit the models to at most ``per_class`` texts labelled 1 and as many labelled 0.
 
-    Three of four sampled texts are counted, the fourth calibrates.
+    The sample is drawn from the labels, so only its ids are sent to the documents.  Three
+    of four sampled texts are counted, the fourth calibrates.
     """
-    rows = labelled.where(F.col(toxic).isin(0, 1)).select(
-        F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic"),
-        text_bytes(text).alias("text"))
+    rows = labels.where(F.col(toxic).isin(0, 1)).select(
+        F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic"))
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
-    sample = labelled_sample(rows, "toxic", F.col("doc_id"), per_class)
+    ids = docs.sparkSession.createDataFrame(
+        labelled_sample(rows, "toxic", F.col("doc_id"), per_class))
+    sample = docs.select(F.col(doc_id).alias("doc_id"), text_bytes(text).alias("text")).join(
+        F.broadcast(ids.distinct()), "doc_id").select("doc_id", "toxic", "text").toArrow().sort_by("doc_id")
     labels = np.array(sample["toxic"].to_pylist(), np.int64)
     texts = sample["text"].to_pylist()
     order = np.arange(len(texts))
@@ -177,8 +180,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 4) != 2)
-    models = train_toxicity(docs.select("doc_id", "text").join(
-        labels.select("doc_id", "toxic"), "doc_id"))
+    models = train_toxicity(docs, labels)
     return docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"),
                        toxicity(spark, models).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))

@@ -17,7 +17,7 @@ def _decontaminate(docs):
 def _toxicity(docs):
     labelled = docs.withColumn("toxic", F.when(F.col("lang") == "en", 1).when(F.col("lang") == "de", 0))
     return docs.select("doc_id", toxicity.toxicity(
-        docs.sparkSession, toxicity.train_toxicity(labelled)).alias("score"))
+        docs.sparkSession, toxicity.train_toxicity(labelled, labelled)).alias("score"))
 
 
 OPERATORS = {
