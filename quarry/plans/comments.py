@@ -153,10 +153,13 @@ def creation_day(created_utc: Column) -> Column:
 
 
 def subreddit_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comments and mean score per forum per UTC day of creation."""
+    """Comments and mean score per forum per UTC day of creation.
+
+    Comments whose creation second lies outside the range of a DATE count under a NULL day.
+    """
     comments = (load_comments(spark, data_dir)
-                .withColumn("day", creation_day(F.col("created_utc")))
-                .where(F.col("day").isNotNull()))
+                .where(F.col("created_utc").try_cast("bigint").isNotNull())
+                .withColumn("day", creation_day(F.col("created_utc"))))
     return comments.groupBy("subreddit", "day").agg(
         F.count(F.lit(1)).alias("comments"), F.avg("score").alias("avg_score"))
 

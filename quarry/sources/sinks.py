@@ -25,8 +25,10 @@ def write_json(df: DataFrame, path: str, compression: str | None = None) -> None
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headerless CSV."""
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    """Headerless CSV; blanks around a value are part of it."""
+    (df.write.mode("overwrite").option("header", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

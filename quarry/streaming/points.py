@@ -175,13 +175,11 @@ def delivery_salt(buckets: int = DEDUP_SPREAD) -> Column:
     return F.pmod(position, F.lit(buckets))
 
 
-def unique_messages(messages: DataFrame, late_limit: str | None = None) -> DataFrame:
+def unique_messages(messages: DataFrame) -> DataFrame:
     """Each message of a stream once (value decoded as text).
 
-    Seen ids are kept in the state store (sharded by id across tasks).  Without
-    ``late_limit`` every id is remembered, which is exact for any lateness; with a limit
-    such as '6 hours', ids older than the watermark are forgotten and deliveries later
-    than the limit are dropped, bounding the state.
+    Every seen id is kept in the state store (sharded by id across tasks), so a message
+    is passed on however late it arrives, and only once.
 
     When ``messages`` carries a ``_salt`` column (``delivery_salt``), copies are first
     deduplicated per (msg_id, _salt) and then per msg_id: the first step spreads a
@@ -192,33 +190,23 @@ def unique_messages(messages: DataFrame, late_limit: str | None = None) -> DataF
     text = messages.select("msg_id", "topic", "arrived",
                            utf8_text(F.col("value")).alias("value"),
                            *(["_salt"] if salted else []))
-    if late_limit:
-        # Watermarks need a TIMESTAMP; ``arrived`` is a wall-clock TIMESTAMP_NTZ.
-        text = (text.withColumn("_event_time", F.col("arrived").cast("timestamp"))
-                .withWatermark("_event_time", late_limit))
-
-    def once(df: DataFrame, key: list[str]) -> DataFrame:
-        return df.dropDuplicatesWithinWatermark(key) if late_limit else df.dropDuplicates(key)
-
     if salted:
-        text = once(text, ["msg_id", "_salt"]).drop("_salt")
-    return once(text, ["msg_id"]).select("msg_id", "topic", "arrived", "value")
+        text = text.dropDuplicates(["msg_id", "_salt"]).drop("_salt")
+    return text.dropDuplicates(["msg_id"]).select("msg_id", "topic", "arrived", "value")
 
 
-def start_message_dedup(messages: DataFrame, out: str, late_limit: str | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+def start_message_dedup(messages: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Append each new message of ``messages`` once to ``out/messages``."""
-    return run_stream(unique_messages(messages, late_limit), f"{out}/_checkpoint",
+    return run_stream(unique_messages(messages), f"{out}/_checkpoint",
                       lambda batch, batch_id: write_batch(batch, f"{out}/messages", batch_id),
                       available_now=available_now)
 
 
 def stream_message_dedup(spark: SparkSession, data_dir: str, out: str | None = None,
-                         max_files_per_trigger: int | None = None,
-                         late_limit: str | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Each message once, however often it was delivered (see ``unique_messages``)."""
     path = output_path(spark, out, "stream_message_dedup")
     messages = _messages(spark, data_dir, max_files_per_trigger)
-    start_message_dedup(messages.withColumn("_salt", delivery_salt()), path, late_limit)
+    start_message_dedup(messages.withColumn("_salt", delivery_salt()), path)
     return (spark.read.parquet(f"{path}/messages")
             .select("msg_id", "topic", "arrived", "value"))

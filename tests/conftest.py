@@ -16,13 +16,12 @@ def data_root() -> str:
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("quarry-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="quarry-warehouse-")))
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="quarry-warehouse-"))
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-tests-")))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-tests-"))
     yield session
     session.stop()
 
