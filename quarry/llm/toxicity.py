@@ -140,7 +140,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     ids = docs.sparkSession.createDataFrame(
         labelled_sample(rows, "toxic", F.col("doc_id"), per_class))
     sample = docs.select(F.col(doc_id).alias("doc_id"), text_bytes(text).alias("text")).join(
-        F.broadcast(ids.distinct()), "doc_id").select("doc_id", "toxic", "text").toArrow().sort_by("doc_id")
+        F.broadcast(ids.distinct()), "doc_id").select("doc_id", "toxic", "text").toArrow().sort_by(
+        [("toxic", "ascending"), ("doc_id", "ascending")])
     labels = np.array(sample["toxic"].to_pylist(), np.int64)
     texts = sample["text"].to_pylist()
     order = np.arange(len(texts))
