@@ -119,7 +119,7 @@ def test_dedup_of_a_message_delivered_very_often(spark, tmp_path):
     unique = stream.stream_message_dedup(spark, data, out).collect()
     ids = [r.msg_id for r in unique]
     assert len(ids) == len(set(ids)) == len({r[0] for r in rows})
-    late = stream.stream_message_dedup(spark, data, str(tmp_path / "late"), late_limit="1 day")
+    late = stream.stream_message_dedup(spark, data, str(tmp_path / "late"))
     assert late.count() == len({r[0] for r in rows})
 
 
