@@ -52,7 +52,19 @@ def parse_pagecount_lines(lines: DataFrame) -> DataFrame:
 # Groups: host, date-time (zone offset dropped), path, bytes.  Lines with '-' for bytes,
 # with a user name, or without an HTTP/x.y protocol do not match.
 ACCESS_LOG_LINE = r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)\z'
-ACCESS_LOG_TIME = "dd/MMM/yyyy:HH:mm:ss"
+ACCESS_LOG_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
+
+
+def wall_clock(text: Column) -> Column:
+    """TIMESTAMP_NTZ of a log line's date-time; NULL for an impossible one.
+
+    The text is read as UTC and added to the epoch as an interval, so no daylight-saving
+    change of the session's time zone moves it.
+    """
+    seconds = F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit(" +0000")),
+                                                F.lit(ACCESS_LOG_TIME)))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -60,15 +72,15 @@ def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
 
     ``datetime`` is the wall-clock time written in the line (TIMESTAMP_NTZ), the zone
     offset discarded.  Non-matching lines are dropped; repeated lines stay repeated.
+    A matching line has exactly ten fields between single spaces, so the pattern runs once.
     """
     col = F.col(line)
-    matched = lines.where(col.rlike(ACCESS_LOG_LINE))
-    return matched.select(
-        F.regexp_extract(col, ACCESS_LOG_LINE, 1).alias("host"),
-        F.try_to_timestamp(F.regexp_extract(col, ACCESS_LOG_LINE, 2),
-                           F.lit(ACCESS_LOG_TIME)).cast("timestamp_ntz").alias("datetime"),
-        F.regexp_extract(col, ACCESS_LOG_LINE, 3).alias("path"),
-        F.regexp_extract(col, ACCESS_LOG_LINE, 4).try_cast("bigint").alias("bytes"),
+    fields = F.split(col, " ")
+    return lines.where(col.rlike(ACCESS_LOG_LINE)).select(
+        F.get(fields, 0).alias("host"),
+        wall_clock(F.substring(F.get(fields, 3), 2, 1 << 30)).alias("datetime"),
+        F.get(fields, 6).alias("path"),
+        F.get(fields, 9).try_cast("bigint").alias("bytes"),
     )
 
 

@@ -21,7 +21,6 @@ from quarry.functions.parsing import parse_access_log
 from quarry.operators.relational import top_n_ties
 from quarry.operators.stats import correlation
 from quarry.sources import keyed
-from quarry.sources.paths import output_path
 from quarry.sources.tables import read_table
 
 DEFAULT_TABLE = "weblogs.access_log"
@@ -52,12 +51,24 @@ def load_logs(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
     Creates the namespace when missing.  Returns the loaded table:
     id, host, datetime, path, bytes.
     """
-    path = output_path(spark, out, "load_logs")
+    path = out or keyed.table_folder(spark, table)
     rows = with_row_ids(parsed_logs(spark, data_dir))
-    return keyed.replace_keyed_table(rows, table, LOG_KEY, path).select(
+    return keyed.replace_keyed_table(rows, table, LOG_KEY, path, source=data_dir).select(
         "id", "host", "datetime", "path", "bytes")
 
 
+def stored_logs(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
+                rebuild: bool = False) -> DataFrame:
+    """The log table that ``load_logs`` stored from ``data_dir``.
+
+    It is loaded first when it is missing or holds another folder's lines, or on
+    ``rebuild`` (for lines that came since).
+    """
+    if rebuild or not keyed.loaded_from(spark, table, data_dir):
+        load_logs(spark, data_dir, table)
+    return spark.table(table)
+
+
 def busiest_host(logs: DataFrame) -> str | None:
     """The host with most requests (smallest name among ties)."""
     top = (logs.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
@@ -71,27 +82,27 @@ def traffic_of_host(logs: DataFrame, host: str) -> DataFrame:
     return rows.agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("bytes") > 0).alias("nonzero_requests"),
-        F.coalesce(F.try_sum("bytes"), F.lit(0).cast("bigint")).alias("total_bytes"),
+        F.when(F.count(F.lit(1)) == 0, F.lit(0).cast("bigint")).otherwise(F.try_sum("bytes"))
+        .alias("total_bytes"),
     ).select(F.lit(host).alias("host"), "requests", "nonzero_requests", "total_bytes")
 
 
 def host_traffic(spark: SparkSession, data_dir: str, host: str | None = None,
-                 table: str = DEFAULT_TABLE, out: str | None = None) -> DataFrame:
+                 table: str = DEFAULT_TABLE, rebuild: bool = False) -> DataFrame:
     """Request count, non-empty request count and total bytes of one host.
 
-    Loads the lines into ``table`` and reads that host back from the table.  Without a
-    ``host`` the busiest host of the table is reported.
+    Read from the stored log table (see ``stored_logs``).  Without a ``host`` the busiest
+    host of the table is reported.
     """
-    load_logs(spark, data_dir, table, out)
-    logs = spark.table(table)
+    logs = stored_logs(spark, data_dir, table, rebuild)
     return traffic_of_host(logs, host if host is not None else busiest_host(logs))
 
 
 def bytes_per_host(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
-                   out: str | None = None) -> DataFrame:
-    """Total bytes served to every host, computed from the loaded log table."""
-    load_logs(spark, data_dir, table, out)
-    return spark.table(table).groupBy("host").agg(F.try_sum("bytes").alias("total_bytes"))
+                   rebuild: bool = False) -> DataFrame:
+    """Total bytes served to every host, read from the stored log table."""
+    logs = stored_logs(spark, data_dir, table, rebuild)
+    return logs.groupBy("host").agg(F.try_sum("bytes").alias("total_bytes"))
 
 
 def request_bytes_correlation(logs: DataFrame) -> DataFrame:
@@ -107,17 +118,18 @@ def log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_correlation_stored(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
-                           out: str | None = None) -> DataFrame:
-    """``log_correlation`` computed from the loaded log table."""
-    load_logs(spark, data_dir, table, out)
-    return request_bytes_correlation(spark.table(table))
+                           rebuild: bool = False) -> DataFrame:
+    """``log_correlation`` read from the stored log table."""
+    return request_bytes_correlation(stored_logs(spark, data_dir, table, rebuild))
 
 
 def hourly_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, bytes and distinct hosts per hour (wall-clock hour of the line)."""
     logs = parsed_logs(spark, data_dir)
-    hour = F.date_trunc("hour", F.col("datetime")).cast("timestamp_ntz").alias("hour")
-    return logs.groupBy(hour).agg(
+    # The day plus its full hours; ``date_trunc`` would go through the session's time zone.
+    hour = (F.to_date("datetime").cast("timestamp_ntz")
+            + F.make_dt_interval(hours=F.hour("datetime")))
+    return logs.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("total_bytes"),
         F.count_distinct("host").alias("hosts"))
 
@@ -151,10 +163,6 @@ FROM access_lines
 WHERE regexp_full_match(line, '(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)')
 """
 
-LOADED_LOG_ROWS_SQL = f"""
-SELECT host, datetime, path, bytes FROM ({PARSED_ACCESS_LOG_SQL})
-"""
-
 BUSIEST_HOST_TRAFFIC_SQL = f"""
 WITH l AS ({PARSED_ACCESS_LOG_SQL}),
 h AS (SELECT host FROM l GROUP BY host ORDER BY count(*) DESC, host LIMIT 1)

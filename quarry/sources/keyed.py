@@ -8,6 +8,8 @@ Parquet has no primary key, so a key is a layout plus a rule:
   min/max statistics.  Range partitioning samples the key distribution, so one hot key
   value is spread over several files instead of landing in one task;
 * the key columns are recorded in the table properties (``quarry.key``);
+* without a chosen folder, a table's files go to its namespace's own location, and the
+  property ``quarry.source`` names the data folder that the table was loaded from;
 * an upsert writes the merged table to a new folder and then repoints the catalog
   table at it, so readers never see a half-written table and re-running the same
   batch after a stop gives the same table.
@@ -15,6 +17,8 @@ Parquet has no primary key, so a key is a layout plus a rule:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.relational import upsert_by_key
@@ -30,6 +34,29 @@ def _quoted(table: str) -> str:
     return ".".join(f"`{part}`" for part in table.split("."))
 
 
+def quoted_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """A new folder for the files of ``table`` inside its namespace's location."""
+    namespace, _, name = table.rpartition(".")
+    namespace = namespace or spark.catalog.currentDatabase()
+    ensure_namespace(spark, namespace)
+    location = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+    return f"{location}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def loaded_from(spark: SparkSession, table: str, source: str) -> bool:
+    """Whether ``table`` exists and was loaded from the data folder ``source``."""
+    if not spark.catalog.tableExists(table):
+        return False
+    properties = spark.sql(f"SHOW TBLPROPERTIES {_quoted(table)}").collect()
+    return {p["key"]: p["value"] for p in properties}.get("quarry.source") == source.rstrip("/")
+
+
 def write_clustered(df: DataFrame, path: str, key: list[str],
                     partitions: int | None = None) -> None:
     """Write ``df`` to ``path`` range-clustered and sorted by ``key``."""
@@ -39,13 +66,14 @@ def write_clustered(df: DataFrame, path: str, key: list[str],
 
 
 def replace_keyed_table(df: DataFrame, table: str, key: list[str], path: str,
-                        partitions: int | None = None) -> DataFrame:
+                        partitions: int | None = None, source: str = "") -> DataFrame:
     """Replace catalog table ``table`` (``namespace.name``) with ``df`` stored at ``path``.
 
     The new rows are written to ``path`` first.  An existing table with the same columns
     is then repointed at it, so readers switch from the old rows to the new ones at once
     and a stop before the switch leaves the old table; otherwise the table is created
-    (or re-created with the new columns).  Returns the table as read back.
+    (or re-created with the new columns).  ``source`` is the data folder the rows come
+    from, for ``loaded_from``.  Returns the table as read back.
     """
     spark = df.sparkSession
     namespace = table.split(".")[0] if "." in table else None
@@ -60,7 +88,8 @@ def replace_keyed_table(df: DataFrame, table: str, key: list[str], path: str,
         spark.sql(f"DROP TABLE IF EXISTS {_quoted(table)}")
         spark.catalog.createTable(table, path=path, source="parquet")
     spark.sql(f"ALTER TABLE {_quoted(table)} SET TBLPROPERTIES "
-              f"('quarry.key' = '{','.join(key)}')")
+              f"('quarry.key' = '{','.join(key)}', "
+              f"'quarry.source' = {quoted_text(source.rstrip('/'))})")
     return spark.table(table)
 
 
