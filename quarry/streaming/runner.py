@@ -25,12 +25,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def run_stream(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
                output_mode: str = "append", available_now: bool = True,
-               query_name: str | None = None) -> StreamingQuery:
+               query_name: str | None = None, seconds: float | None = None
+               ) -> StreamingQuery:
     """Start ``stream`` with ``sink`` per micro-batch; wait when ``available_now``.
 
     ``available_now`` processes everything present at start, in as many micro-batches
-    as the source limits allow, then stops.  Otherwise the query keeps running and is
-    returned to the caller.
+    as the source limits allow, then stops.  Otherwise the query runs for ``seconds``, or
+    keeps running when that is None, and is returned to the caller.
     """
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
@@ -41,6 +42,9 @@ def run_stream(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, in
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    elif seconds is not None:
+        query.awaitTermination(seconds)
+        query.stop()
     return query
 
 

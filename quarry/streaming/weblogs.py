@@ -20,21 +20,43 @@ from quarry.streaming.runner import run_stream
 from quarry.streaming.sources import table_stream
 
 DEFAULT_TABLE = "weblogs.access_log_stream"
+LOG_SCHEMA = "id STRING, host STRING, datetime TIMESTAMP_NTZ, path STRING, bytes BIGINT"
 LOG_COLUMNS = ["id", "host", "datetime", "path", "bytes"]
 
 
-def start_log_load(lines: DataFrame, out: str, available_now: bool = True
-                   ) -> StreamingQuery:
-    """Append the parsed rows of a stream of (line) rows to the table folder ``out/table``."""
-    rows = parse_access_log(lines)
+def create_log_table(spark: SparkSession, table: str, out: str) -> None:
+    """Register ``table``, keyed by (host, id), over the batches in ``out/table``."""
+    folder = f"{out}/table"
+    if "." in table:
+        keyed.ensure_namespace(spark, table.split(".")[0])
+    # An empty batch makes the folder exist before the first lines arrive.
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("overwrite").parquet(f"{folder}/batch=-1")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({LOG_SCHEMA}, batch BIGINT) USING parquet "
+              f"PARTITIONED BY (batch) LOCATION {keyed.quoted_text(folder)} "
+              "TBLPROPERTIES ('quarry.key' = 'host,id')")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
+def start_log_load(lines: DataFrame, out: str, table: str, available_now: bool = True,
+                   seconds: float | None = None) -> StreamingQuery:
+    """Append the parsed rows of a stream of (line) rows to ``table``, stored in ``out``.
+
+    The table exists before the stream starts, and each batch can be read from it as soon
+    as the batch is written.
+    """
+    create_log_table(lines.sparkSession, table, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ident = F.concat_ws("-", F.lit(str(batch_id)),
                             F.monotonically_increasing_id().cast("string"))
         keyed.append_to_table(batch.select(ident.alias("id"), *batch.columns),
                               f"{out}/table", "batch", batch_id, ["host", "id"])
+        batch.sparkSession.sql(
+            f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch = {batch_id})")
 
-    return run_stream(rows, f"{out}/_checkpoint", sink, available_now=available_now)
+    return run_stream(parse_access_log(lines), f"{out}/_checkpoint", sink,
+                      available_now=available_now, seconds=seconds)
 
 
 def log_stream_load(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
@@ -45,14 +67,10 @@ def log_stream_load(spark: SparkSession, data_dir: str, table: str = DEFAULT_TAB
     Calling again with the same ``out`` resumes from the recorded progress: lines already
     loaded are neither lost nor loaded twice.  Returns the table.
     """
-    path = output_path(spark, out, "log_stream_load")
-    start_log_load(table_stream(spark, data_dir, "access_lines", max_files_per_trigger), path)
-    namespace = table.split(".")[0] if "." in table else None
-    if namespace:
-        keyed.ensure_namespace(spark, namespace)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=f"{path}/table", source="parquet")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    path = out or keyed.table_folder(spark, table)
+    start_log_load(table_stream(spark, data_dir, "access_lines", max_files_per_trigger),
+                   path, table)
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*LOG_COLUMNS)
 
 
