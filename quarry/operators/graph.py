@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.sources.paths import staged
 
@@ -74,7 +75,8 @@ def store_edges(edges: DataFrame, path: str, parts: int, seeds: DataFrame | None
     flagged = edges.withColumn("part", source_part(F.col("source"), parts))
     (flagged.repartitionByRange("part", "source", "node")
      .write.mode("overwrite").partitionBy("part").parquet(path))
-    return spark.read.parquet(path)
+    # With its schema given, an edge table without edges can be read too.
+    return spark.read.schema(flagged.schema).parquet(path)
 
 
 def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work: str,
@@ -113,10 +115,7 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
             writer = writer.partitionBy("revisit")
         writer.parquet(_level(work, distance))
         metrics = seen.get
-        return metrics["rows"], bool(metrics["hit"]), list(metrics["parts"] or [])
-
-    def reached() -> DataFrame:
-        return spark.read.parquet(work).select(*cols, F.col("distance").cast("int"))
+        return metrics.get("rows", 0), bool(metrics.get("hit")), list(metrics.get("parts") or [])
 
     first = seeds.select(*cols).distinct()
     if tracked:
@@ -124,16 +123,26 @@ def breadth_first(spark: SparkSession, edges: DataFrame, seeds: DataFrame, work:
                    .withColumn("_in", F.lit(True)))
         first = (first.join(entered, "node", "left")
                  .select(*cols, F.coalesce("_in", F.lit(False)).alias("revisit")))
+    # Levels are read with their schema, as an empty level partitioned by ``revisit`` has
+    # no file to take one from.
+    level_schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "revisit"
+                                 else f for f in first.schema])
+    all_levels = spark.read.schema(
+        T.StructType([*level_schema, T.StructField("distance", T.IntegerType())]))
+
+    def reached() -> DataFrame:
+        return all_levels.parquet(work).select(*cols, "distance")
+
     _, stop, parts = write_level(first, start)
     distance, rounds = start, 0
     while not stop and (max_hops is None or rounds < max_hops):
-        frontier = spark.read.parquet(_level(work, distance)).alias("f")
+        frontier = spark.read.schema(level_schema).parquet(_level(work, distance)).alias("f")
         needed = edges.where(F.col("part").isin(parts)) if edge_parts else edges
         step = needed.alias("e").join(frontier, F.col("e.source") == F.col("f.node"))
         candidate = [F.col("e.node").alias("node"), F.col("f.node").alias("parent")]
         if with_path:
             candidate.append(F.concat(F.col("f.path"), F.array(F.col("e.node"))).alias("path"))
-        seen = spark.read.parquet(work)
+        seen = all_levels.parquet(work)
         if tracked:
             candidate.append(F.col("e.revisit").alias("revisit"))
             seen = seen.where(F.col("revisit").cast("boolean"))

@@ -16,7 +16,7 @@ from quarry.functions.text import word_tokens
 from quarry.operators.graph import breadth_first, edge_part_count, store_edges
 from quarry.operators.relational import latest_by_key, route_label, top_n_ties, top_ties
 from quarry.sources import keyed, sinks
-from quarry.sources.paths import fresh_path, output_path
+from quarry.sources.paths import fresh_path, output_path, staged
 from quarry.sources.tables import read_table, spread
 
 # Crawl-recency order used to pick the surviving row of a repeated comment id.
@@ -38,8 +38,9 @@ def forum_means(comments: DataFrame) -> DataFrame:
 def subreddit_average(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Mean comment score per forum, written as headerless CSV (subreddit, average)."""
     path = output_path(spark, out, "subreddit_average")
-    sinks.write_csv(forum_means(load_comments(spark, data_dir)), path)
-    return spark.read.schema("subreddit STRING, average DOUBLE").csv(path)
+    means = staged(forum_means(load_comments(spark, data_dir)), "forum_means")
+    sinks.write_csv(means, path)
+    return means
 
 
 def relative_scores(comments: DataFrame, means: DataFrame) -> DataFrame:
@@ -78,18 +79,17 @@ def relative_score(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def relative_score_broadcast(spark: SparkSession, data_dir: str, out: str | None = None,
-                             max_broadcast_rows: int = 500_000) -> DataFrame:
+                             max_broadcast_bytes: int = 64 << 20) -> DataFrame:
     """``relative_score`` with the per-forum means shipped whole to every task.
 
-    The means are first written to a shared scratch table and counted from its file
-    metadata.  They are broadcast only when at most ``max_broadcast_rows`` forums exist
-    (a forum name and a double, about 100 bytes a row in the hash table); beyond that the job falls back to the shuffle join.
+    The means are first written to a shared scratch table and measured: the bytes of each
+    forum name, and 64 more for its mean and its place in the hash table.  Up to
+    ``max_broadcast_bytes`` they are broadcast; beyond that the shuffle join takes over.
     """
     comments = load_comments(spark, data_dir)
-    means_path = fresh_path(spark, "forum_means")
-    forum_means(comments).write.parquet(means_path)
-    means = spark.read.parquet(means_path)
-    if means.count() <= max_broadcast_rows:
+    means = staged(forum_means(comments), "forum_means")
+    name_bytes = F.coalesce(F.octet_length("subreddit"), F.lit(0))
+    if (means.agg(F.sum(name_bytes + 64)).first()[0] or 0) <= max_broadcast_bytes:
         means = F.broadcast(means)
     scores = relative_scores(comments, means)
     return _write_sorted_scores(spark, scores,
@@ -110,8 +110,8 @@ def comment_split(spark: SparkSession, data_dir: str, out: str | None = None) ->
             .select("subreddit", "score", "author"))
     polarity = route_label({"positive": F.col("score") > 0, "negative": F.col("score") <= 0})
     sinks.write_routed(kept, path, polarity, name="polarity")
-    return (spark.read.schema("subreddit STRING, score INT, author STRING").json(path)
-            .select("subreddit", "score", "author", "polarity"))
+    return (spark.read.schema("subreddit STRING, score INT, author STRING, polarity STRING")
+            .json(path))
 
 
 # --- summaries ------------------------------------------------------------------------

@@ -50,13 +50,18 @@ def pagecount_parse(spark: SparkSession, data_dir: str, out: str | None = None)
         F.when(~valid, F.col("line")).alias("line"),
         *[F.when(valid, F.col(c)).alias(c) for c in PARSED_COLUMNS])
     routed.write.mode("overwrite").partitionBy("status").parquet(path)
-    return (spark.read.schema(f"{schemas.PAGECOUNTS}, file_name STRING, line STRING")
-            .parquet(f"{path}/status=valid").select(*PARSED_COLUMNS))
+    return _routed_lines(spark, path, "valid").select(*PARSED_COLUMNS)
+
+
+def _routed_lines(spark: SparkSession, path: str, status: str) -> DataFrame:
+    # Read from the parent folder: an output without rows has no folder of its own.
+    columns = f"{schemas.PAGECOUNTS}, file_name STRING, line STRING, status STRING"
+    return spark.read.schema(columns).parquet(path).where(F.col("status") == status)
 
 
 def pagecount_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined lines written by ``pagecount_parse`` to ``path``."""
-    return spark.read.parquet(f"{path}/status=quarantine").select("file_name", "line")
+    return _routed_lines(spark, path, "quarantine").select("file_name", "line")
 
 
 def hourly_max_views(spark: SparkSession, data_dir: str) -> DataFrame:

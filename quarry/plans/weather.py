@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators.relational import top_ties
 from quarry.sources import sinks
-from quarry.sources.paths import output_path
+from quarry.sources.paths import output_path, staged
 from quarry.sources.tables import read_table
 
-RANGE_SCHEMA = "date STRING, station STRING, range DOUBLE"
-
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations, read with their fixed schema."""
@@ -45,15 +43,16 @@ def widest_daily_ranges(observations: DataFrame) -> DataFrame:
     return widest.select("date", "station", (F.col("span") / 10).alias("range"))
 
 
-def _write_ranges(spark: SparkSession, ranges: DataFrame, path: str) -> DataFrame:
-    sinks.write_csv(ranges.orderBy("date", "station"), path)
-    return spark.read.schema(RANGE_SCHEMA).csv(path).orderBy("date", "station")
+def _write_ranges(ranges: DataFrame, path: str) -> DataFrame:
+    ranges = staged(ranges, "temperature_ranges").orderBy("date", "station")
+    sinks.write_csv(ranges, path)
+    return ranges
 
 
 def temp_range(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stations with the widest temperature range each day, as headerless CSV."""
     ranges = widest_daily_ranges(load_observations(spark, data_dir))
-    return _write_ranges(spark, ranges, output_path(spark, out, "temp_range"))
+    return _write_ranges(ranges, output_path(spark, out, "temp_range"))
 
 
 # One Spark SQL statement over the registered ``observations`` view.
@@ -76,7 +75,7 @@ def temp_range_sql(spark: SparkSession, data_dir: str, out: str | None = None) -
     """``temp_range`` computed by one SQL statement over the ``observations`` view."""
     load_observations(spark, data_dir).createOrReplaceTempView("observations")
     ranges = spark.sql(WIDEST_RANGE_STATEMENT)
-    return _write_ranges(spark, ranges, output_path(spark, out, "temp_range_sql"))
+    return _write_ranges(ranges, output_path(spark, out, "temp_range_sql"))
 
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_tokens, word_tokens
 from quarry.operators.relational import top_n_ties
-from quarry.sources.paths import output_path
+from quarry.sources.paths import output_path, staged
 from quarry.sources.tables import read_table, spread
 
 
@@ -22,21 +22,19 @@ def count_tokens(texts: DataFrame, tokens: Column) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def _write_listing(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
-    """Write 'word count' lines sorted by word; return the counts read back, sorted."""
+def _write_listing(counts: DataFrame, path: str) -> DataFrame:
+    """Write 'word count' lines sorted by word; return the counts, sorted."""
+    counts = staged(counts, "word_counts")
     line = F.concat_ws(" ", F.col("word"), F.col("count").cast("string"))
     counts.orderBy("word").select(line.alias("value")).write.mode("overwrite").text(path)
-    parts = F.split(F.col("value"), " (?=[0-9]+$)")
-    return (spark.read.text(path)
-            .select(F.get(parts, 0).alias("word"), F.get(parts, 1).cast("bigint").alias("count"))
-            .orderBy("word"))
+    return counts.orderBy("word")
 
 
 def word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Whitespace-separated tokens of all documents, case and punctuation kept."""
     docs = spread(read_table(spark, data_dir, "documents").select("text"))
     counts = count_tokens(docs, whitespace_tokens(F.col("text")))
-    return _write_listing(spark, counts, output_path(spark, out, "word_count"))
+    return _write_listing(counts, output_path(spark, out, "word_count"))
 
 
 def word_count_normalized(spark: SparkSession, data_dir: str, out: str | None = None
@@ -44,7 +42,7 @@ def word_count_normalized(spark: SparkSession, data_dir: str, out: str | None =
     """Lower-cased words of all documents, split on white space and ASCII punctuation."""
     docs = spread(read_table(spark, data_dir, "documents").select("text"))
     counts = count_tokens(docs, word_tokens(F.col("text")))
-    return _write_listing(spark, counts, output_path(spark, out, "word_count_normalized"))
+    return _write_listing(counts, output_path(spark, out, "word_count_normalized"))
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -66,8 +66,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread an input with fewer splits than task slots over all slots.
 
     For CPU-heavy per-row work (regex tokenizing and parsing) on a small file that Spark
-    reads as one split.  Large inputs already have more splits than slots and pass
-    through unchanged, so this never adds a shuffle at scale.
+    reads as one split.  An input with at least as many splits as slots passes through
+    unchanged; one with fewer is shuffled once.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:

@@ -36,7 +36,7 @@ def test_average_split_and_relative_score(spark, tmp_path):
     # A forum whose mean is not positive (art) or unknown (quiet) is dropped, not an error.
     assert {a for _, a in rel} == {"a", "b", "d", "e"}
     # The broadcast path and its fallback give the same rows.
-    fallback = comments.relative_score_broadcast(spark, data, max_broadcast_rows=0)
+    fallback = comments.relative_score_broadcast(spark, data, max_broadcast_bytes=0)
     assert sorted(tuple(r) for r in fallback.collect()) == sorted(rel)
 
 
