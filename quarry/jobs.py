@@ -21,7 +21,7 @@ _NAMES = [
     "pagecount_parse", "hourly_max_views", "hourly_top_page", "hourly_top_pages",
     "language_daily_views", "language_top_title",
     "weather_etl", "temp_range", "temp_range_sql", "weather_monthly_summary",
-    "weather_quality_report",
+    "weather_quality_report", "station_yearly_range",
     "load_logs", "host_traffic", "bytes_per_host", "log_correlation", "log_correlation_stored",
     "hourly_log_stats", "top_paths", "host_daily_traffic", "log_stream_load", "stream_log_bytes_per_host",
     "graph_edges", "graph_degree", "bfs_distances", "shortest_path", "bfs_level_sizes",

@@ -33,13 +33,17 @@ def weather_etl(spark: SparkSession, data_dir: str, out: str | None = None,
     return spark.read.schema("station STRING, date STRING, tmax DOUBLE").json(path)
 
 
-def widest_daily_ranges(observations: DataFrame) -> DataFrame:
-    """(date, station, range) of the stations with the widest range on each day."""
+def daily_spans(observations: DataFrame) -> DataFrame:
+    """(date, station, span): highest less lowest checked reading of a day, in tenths."""
     readings = observations.where(F.col("qflag").isNull()
                                   & F.col("observation").isin("TMAX", "TMIN"))
     value = F.col("value").cast("bigint")
-    spans = readings.groupBy("date", "station").agg((F.max(value) - F.min(value)).alias("span"))
-    widest = top_ties(spans, ["date"], "span")
+    return readings.groupBy("date", "station").agg((F.max(value) - F.min(value)).alias("span"))
+
+
+def widest_daily_ranges(observations: DataFrame) -> DataFrame:
+    """(date, station, range) of the stations with the widest range on each day."""
+    widest = top_ties(daily_spans(observations), ["date"], "span")
     return widest.select("date", "station", (F.col("span") / 10).alias("range"))
 
 
@@ -89,6 +93,13 @@ def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("date").alias("days"))
 
 
+def station_yearly_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widest temperature range within one day, per station and year, in degrees."""
+    spans = daily_spans(load_observations(spark, data_dir))
+    return spans.groupBy("station", F.substring("date", 1, 4).alias("year")).agg(
+        (F.max("span") / 10).alias("range"))
+
+
 def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and value range per (element, quality flag); NULL flag is its own group."""
     return load_observations(spark, data_dir).groupBy("observation", "qflag").agg(
@@ -111,6 +122,12 @@ WHERE span = (SELECT max(span) FROM s s2 WHERE s2.date = s.date)
 ORDER BY date, station
 """
 
+STATION_YEAR_WIDEST_DAY_SQL = """
+WITH s AS (SELECT date, station, max(value) - min(value) AS span FROM weather_daily
+           WHERE qflag IS NULL AND observation IN ('TMAX', 'TMIN') GROUP BY date, station)
+SELECT station, substr(date, 1, 4) AS year, max(span) / 10 AS range FROM s GROUP BY 1, 2
+"""
+
 STATION_MONTH_SUMMARY_SQL = """
 SELECT station, substr(date, 1, 6) AS month,
        avg(CASE WHEN observation = 'TMAX' THEN value END) / 10 AS tmax_avg,

@@ -68,7 +68,35 @@ def test_weather_etl_and_ranges(spark, tmp_path):
     assert [tuple(r) for r in weather.temp_range_sql(spark, data2).collect()] == expected
 
 
+def test_yearly_monthly_and_quality_summaries(spark, tmp_path):
+    data = str(tmp_path)
+    write_table(spark, data, "weather_daily", [
+        obs("A", "20160101", "TMAX", 100), obs("A", "20160101", "TMIN", -20),
+        obs("A", "20160102", "TMAX", 250), obs("A", "20160102", "TMIN", 200),
+        obs("A", "20160102", "TMIN", 200), obs("A", "20160102", "TMIN", 200),
+        obs("A", "20160102", "TMIN", -900, "X"),
+        obs("A", "20170101", "TMAX", 5), obs("B", "20160201", "PRCP", 12)])
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    # The widest single day, not the span of the whole year.
+    assert rows(weather.station_yearly_range(spark, data)) == [("A", "2016", 12.0),
+                                                               ("A", "2017", 0.0)]
+    months = {(r.station, r.month): tuple(r)[2:]
+              for r in weather.weather_monthly_summary(spark, data).collect()}
+    assert months == {("A", "201601"): (17.5, 14.5, None, 2),
+                      ("A", "201701"): (0.5, None, None, 1),
+                      ("B", "201602"): (None, None, 1.2, 1)}
+    report = {(r.observation, r.qflag): tuple(r)[2:]
+              for r in weather.weather_quality_report(spark, data).collect()}
+    assert report == {("TMAX", None): (3, 5, 250), ("TMIN", None): (4, -20, 200),
+                      ("TMIN", "X"): (1, -900, -900), ("PRCP", None): (1, 12, 12)}
+
+
 def test_weather_jobs_on_odd_rows(spark, odd):
+    assert_same(weather.station_yearly_range(spark, odd), odd,
+                weather.STATION_YEAR_WIDEST_DAY_SQL)
     assert_same(weather.temp_range(spark, odd), odd, weather.WIDEST_DAILY_RANGE_SQL)
     assert_same(weather.weather_monthly_summary(spark, odd), odd,
                 weather.STATION_MONTH_SUMMARY_SQL)
