@@ -17,14 +17,14 @@ _NAMES = [
     "subreddit_average", "comment_split", "relative_score", "relative_score_broadcast",
     "subreddit_score_stats", "top_authors", "subreddit_daily_counts", "thread_sizes",
     "comment_reply_depth", "comment_depth_profile", "comment_dedup_latest", "subreddit_top_words",
-    "approx_distinct_authors", "rebalance_comments",
+    "approx_distinct_authors", "author_replies", "rebalance_comments",
     "pagecount_parse", "hourly_max_views", "hourly_top_page", "hourly_top_pages",
     "language_daily_views", "language_top_title",
     "weather_etl", "temp_range", "temp_range_sql", "weather_monthly_summary",
     "weather_quality_report", "station_yearly_range",
     "load_logs", "host_traffic", "bytes_per_host", "log_correlation", "log_correlation_stored",
     "hourly_log_stats", "top_paths", "host_daily_traffic", "log_stream_load", "stream_log_bytes_per_host",
-    "graph_edges", "graph_degree", "bfs_distances", "shortest_path", "bfs_level_sizes",
+    "graph_edges", "graph_degree", "graph_components", "bfs_distances", "shortest_path", "bfs_level_sizes",
     "order_parts_report", "orders_denormalize", "order_parts_lookup",
     "xy_batch_fit", "stream_parse_xy", "stream_running_sums", "stream_regression",
     "stream_regression_per_topic", "stream_message_dedup",

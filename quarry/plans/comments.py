@@ -171,6 +171,19 @@ def thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("author").alias("authors"))
 
 
+def author_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who answers whom: replies from each author to each author they answered.
+
+    Re-crawls of a reply count once, and so do those of the comment it answers.
+    """
+    comments = load_comments(spark, data_dir)
+    replies = comments.where(F.col("parent_id").startswith("t1_")).select(
+        "author", F.col("id").alias("reply"), F.expr("substring(parent_id, 4)").alias("id"))
+    answered = comments.select("id", F.col("author").alias("replied_to")).distinct()
+    return replies.distinct().join(answered, "id").groupBy("author", "replied_to").agg(
+        F.count_distinct("reply").alias("replies"))
+
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str,
                             relative_error: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per forum.
@@ -382,3 +395,10 @@ SELECT f.subreddit, d.depth, count(*) AS comments
 FROM (SELECT DISTINCT subreddit, id FROM comment_dump) f JOIN d ON f.id = d.id
 GROUP BY f.subreddit, d.depth
 """
+
+REPLIES_BETWEEN_AUTHORS_SQL = """
+SELECT x.author, y.author AS replied_to, count(DISTINCT x.id) AS replies
+FROM (SELECT DISTINCT author, id, parent_id FROM comment_dump) x
+JOIN (SELECT DISTINCT author, id FROM comment_dump) y ON x.parent_id = 't1_' || y.id
+GROUP BY 1, 2
+"""
