@@ -23,7 +23,7 @@ _NAMES = [
     "weather_etl", "temp_range", "temp_range_sql", "weather_monthly_summary",
     "weather_quality_report", "station_yearly_range",
     "load_logs", "host_traffic", "bytes_per_host", "log_correlation", "log_correlation_stored",
-    "hourly_log_stats", "top_paths", "host_daily_traffic", "log_stream_load", "stream_log_bytes_per_host",
+    "host_traffic_outliers", "hourly_log_stats", "top_paths", "host_daily_traffic", "log_stream_load", "stream_log_bytes_per_host",
     "graph_edges", "graph_degree", "graph_components", "bfs_distances", "shortest_path", "bfs_level_sizes",
     "order_parts_report", "orders_denormalize", "order_parts_lookup",
     "xy_batch_fit", "stream_parse_xy", "stream_running_sums", "stream_regression",

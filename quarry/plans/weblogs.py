@@ -21,6 +21,7 @@ from quarry.functions.parsing import parse_access_log
 from quarry.operators.relational import top_n_ties
 from quarry.operators.stats import correlation
 from quarry.sources import keyed
+from quarry.sources.paths import staged
 from quarry.sources.tables import read_table
 
 DEFAULT_TABLE = "weblogs.access_log"
@@ -123,6 +124,32 @@ def log_correlation_stored(spark: SparkSession, data_dir: str, table: str = DEFA
     return request_bytes_correlation(stored_logs(spark, data_dir, table, rebuild))
 
 
+def host_traffic_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0
+                          ) -> DataFrame:
+    """Hosts sent far more or fewer bytes than their number of requests suggests.
+
+    ``score`` is a host's distance from the least-squares line of bytes on requests over
+    all hosts, in standard errors; hosts beyond ``threshold`` either way are returned.
+    There are none with fewer than three hosts, equal request counts, or all on the line.
+    """
+    x, y = F.col("requests"), F.col("_bytes")
+    hosts = staged(parsed_logs(spark, data_dir).groupBy("host").agg(
+        F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("total_bytes"),
+        F.sum(F.col("bytes").cast("double")).alias("_bytes")), "host_totals")
+    line = hosts.where(y.isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(x).alias("x"), F.avg(y).alias("y"),
+        F.max(y).alias("top"), F.regr_slope(y, x).alias("slope")).first()
+    if line["n"] < 3 or line["slope"] is None:
+        return hosts.select("host", "requests", "total_bytes", F.lit(0.0).alias("score")).limit(0)
+    residual = (y - line["y"]) - (x - line["x"]) * line["slope"]
+    squares = hosts.agg(F.sum(residual * residual)).first()[0]
+    error = (squares / (line["n"] - 2)) ** 0.5
+    on_line = error <= 1e-9 * line["top"]
+    score = residual / F.lit(1.0 if on_line else error)
+    return hosts.select("host", "requests", "total_bytes", score.alias("score")).where(
+        (F.abs("score") > threshold) & F.lit(not on_line))
+
+
 def hourly_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, bytes and distinct hosts per hour (wall-clock hour of the line)."""
     logs = parsed_logs(spark, data_dir)

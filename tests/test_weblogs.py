@@ -1,5 +1,7 @@
 # Every row built in this module (comments, log lines, page counts, messages,
 # readings, orders) is made up for the tests.
+import numpy as np
+
 from quarry.plans import weblogs
 from quarry.sources.paths import fresh_path
 from tests.oracle import assert_same
@@ -67,3 +69,20 @@ def test_keyed_table_records_its_key(spark, tmp_path):
     write_table(spark, data, "access_lines", [line("h3", 3)])
     again = weblogs.load_logs(spark, data, "test_weblogs.keyed", fresh_path(spark, "keyed"))
     assert [r.host for r in again.collect()] == ["h3"]
+
+
+def test_outliers_lie_far_from_the_line_of_all_hosts(spark, tmp_path):
+    data, even = str(tmp_path / "data"), str(tmp_path / "even")
+    sizes = {f"h{i}": (1 + i % 4, 100) for i in range(24)} | {"greedy": (2, 9000)}
+    rows = [line(h, b) for h, (n, b) in sizes.items() for _ in range(n)]
+    write_table(spark, data, "access_lines", rows)
+    found = weblogs.host_traffic_outliers(spark, data).collect()
+    assert [(r.host, r.requests, r.total_bytes) for r in found] == [("greedy", 2, 18000)]
+    x = np.array([n for n, _ in sizes.values()], float)
+    y = np.array([n * b for n, b in sizes.values()], float)
+    rest = y - np.polyval(np.polyfit(x, y, 1), x)
+    assert abs(found[0].score - rest[-1] / np.sqrt((rest ** 2).sum() / (len(x) - 2))) < 1e-6
+    write_table(spark, even, "access_lines", rows[:-2])
+    assert weblogs.host_traffic_outliers(spark, even).count() == 0
+    write_table(spark, even, "access_lines", rows[:1])
+    assert weblogs.host_traffic_outliers(spark, even).count() == 0
