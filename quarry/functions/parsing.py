@@ -67,8 +67,16 @@ def wall_clock(text: Column) -> Column:
     return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
-def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Parsed log rows (host, datetime, path, bytes) for the lines that match.
+def hour_of(datetime: Column) -> Column:
+    """A TIMESTAMP_NTZ cut to its hour.
+
+    It is the day plus its full hours; ``date_trunc`` would go through the session's time zone.
+    """
+    return F.to_date(datetime).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(datetime))
+
+
+def parse_access_log(lines: DataFrame, line: str = "line", status: bool = False) -> DataFrame:
+    """Parsed log rows (host, datetime, path, bytes[, status]) for the lines that match.
 
     ``datetime`` is the wall-clock time written in the line (TIMESTAMP_NTZ), the zone
     offset discarded.  Non-matching lines are dropped; repeated lines stay repeated.
@@ -81,6 +89,7 @@ def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
         wall_clock(F.substring(F.get(fields, 3), 2, 1 << 30)).alias("datetime"),
         F.get(fields, 6).alias("path"),
         F.get(fields, 9).try_cast("bigint").alias("bytes"),
+        *([F.get(fields, 8).try_cast("bigint").alias("status")] if status else []),
     )
 
 

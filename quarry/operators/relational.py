@@ -67,6 +67,18 @@ def upsert_by_key(table: DataFrame, updates: DataFrame, key: list[str]) -> DataF
     return kept.unionByName(updates.select(*table.columns))
 
 
+def rows_missing_from(df: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows of ``df`` that ``other`` does not hold, NULL being equal to NULL.
+
+    Both inputs go through one aggregate, whose first half runs in every task, so a row
+    repeated very many times on either side is reduced before the shuffle.
+    """
+    both = df.withColumn("_other", F.lit(False)).unionByName(
+        other.select(*df.columns).withColumn("_other", F.lit(True)))
+    return (both.groupBy(*df.columns).agg(F.max("_other").alias("_other"))
+            .where("NOT _other").drop("_other"))
+
+
 def previous_day_join(df: DataFrame, key: str, date: str, carry: dict[str, str]) -> DataFrame:
     """Rows of ``df`` that have a row of the same ``key`` exactly one calendar day earlier.
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quarry import schemas
 from quarry.functions.text import word_tokens
 from quarry.operators.graph import breadth_first, edge_part_count, store_edges
-from quarry.operators.relational import latest_by_key, route_label, top_n_ties, top_ties
+from quarry.operators.relational import (latest_by_key, route_label, rows_missing_from, top_n_ties,
+                                         top_ties)
 from quarry.sources import keyed, sinks
 from quarry.sources.paths import fresh_path, output_path, staged
 from quarry.sources.tables import read_table, spread
@@ -234,6 +235,19 @@ def upsert_comments(spark: SparkSession, batch: DataFrame, table: str, path: str
     return keyed.upsert_keyed_table(spark, table, dedup_latest(batch), ["id"], path)
 
 
+def comment_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """What ``batch`` brings to the ``stored`` crawls: new comments and changed versions.
+
+    A version is a comment's row without its crawl time, so a re-crawl that found nothing
+    different is no change.  ``change`` is 'new' for an id that is not stored yet.
+    """
+    columns = [c for c in schemas.COMMENT_COLUMNS if c != "retrieved_on"]
+    versions = rows_missing_from(batch.select(*columns), stored)
+    known = stored.select("id").distinct().withColumn("_known", F.lit(True))
+    return versions.join(known, "id", "left").select(
+        F.when(F.col("_known"), "changed").otherwise("new").alias("change"), *columns)
+
+
 def rebalance_comments(spark: SparkSession, data_dir: str, n: int = 32,
                        out: str | None = None) -> DataFrame:
     """Rewrite the dump as exactly ``n`` near-equal Parquet files, rows unchanged."""

@@ -11,13 +11,13 @@ group instead of failing the whole job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.functions.parsing import parse_pagecount_lines
 from quarry.operators.relational import top_ties
-from quarry.sources.paths import output_path
+from quarry.sources.paths import output_path, staged
 from quarry.sources.tables import read_table
 
 PARSED_COLUMNS = ["hour", "language", "title", "views", "bytes"]
@@ -108,6 +108,42 @@ def language_top_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_ties(totals, ["language"], "views")
 
 
+def day_after(day: Column) -> Column:
+    """The calendar day after a 'YYYYMMDD' text; NULL when that is no date."""
+    return F.translate(F.date_add(F.try_to_date(day, "yyyyMMdd"), 1).cast("string"), "-", "")
+
+
+def trending_articles(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` English articles that gained most views over the day before, for each day.
+
+    Articles tied with the n-th are included; days without any line on the day before are
+    left out.  A day's totals count once for the day itself and once as the past of the next
+    day, so the comparison is an aggregate rather than a join of the totals with themselves.
+    """
+    totals = (english_articles(parsed_pagecounts(spark, data_dir))
+              .groupBy(F.substring("hour", 1, 8).alias("day"), "title")
+              .agg(F.try_sum("views").alias("views")))
+    none = F.lit(0).cast("bigint")
+    both = totals.select("title", F.explode(F.array(
+        F.struct("day", F.col("views").alias("views"), none.alias("previous_views"),
+                 F.lit(False).alias("past")),
+        F.struct(day_after(F.col("day")).alias("day"), none.alias("views"),
+                 F.col("views").alias("previous_views"), F.lit(True).alias("past")))).alias("t"))
+    compared = staged(both.where("t.day IS NOT NULL").groupBy("t.day", "title").agg(
+        F.sum("t.views").alias("views"), F.sum("t.previous_views").alias("previous_views"),
+        F.max("t.past").alias("past")), "daily_views")
+    comparable = compared.where("past").select("day").distinct()
+    gains = compared.withColumn("gain", F.col("views") - F.col("previous_views")).where(
+        "gain > 0").join(comparable, "day", "left_semi")
+    # Each task passes on at most n rows of a day, however many articles are tied.
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("gain")))
+    least = (gains.select("day", "gain", place.alias("place")).where(F.col("place") <= n)
+             .groupBy("day").agg(F.min("gain").alias("least")))
+    return (gains.join(least, "day").where("gain >= least")
+            .select("day", "title", "views", "previous_views", "gain")
+            .orderBy("day", F.desc("gain"), "title"))
+
+
 # --- the same results in plain SQL over the raw ``pagecount_lines`` table --------------
 
 VALID_PAGECOUNTS_SQL = r"""
@@ -164,3 +200,17 @@ WHERE views = (SELECT max(views) FROM t t2 WHERE t2.language = t.language)
 VALID_PAGECOUNT_ROWS_SQL = f"""
 SELECT hour, language, title, views, bytes FROM ({VALID_PAGECOUNTS_SQL})
 """
+
+TOP_DAILY_GAINS_SQL = f"""
+WITH t AS (SELECT substr(hour, 1, 8) AS day, title, CAST(sum(views) AS BIGINT) AS views
+           FROM ({_ENGLISH}) GROUP BY 1, 2),
+d AS (SELECT DISTINCT day, strftime(TRY_STRPTIME(day, '%Y%m%d') - INTERVAL 1 DAY, '%Y%m%d')
+        AS before FROM t),
+g AS (SELECT t.day, t.title, t.views, coalesce(p.views, 0) AS previous_views,
+             t.views - coalesce(p.views, 0) AS gain
+      FROM t JOIN d ON t.day = d.day AND d.before IN (SELECT day FROM t)
+      LEFT JOIN t p ON p.day = d.before AND p.title = t.title)
+SELECT day, title, views, previous_views, gain FROM g WHERE gain > 0
+QUALIFY rank() OVER (PARTITION BY day ORDER BY gain DESC) <= 20
+ORDER BY day, gain DESC, title
+"""

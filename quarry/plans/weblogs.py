@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import parse_access_log
+from quarry.functions.parsing import hour_of, parse_access_log
 from quarry.operators.relational import top_n_ties
 from quarry.operators.stats import correlation
 from quarry.sources import keyed
@@ -153,10 +153,7 @@ def host_traffic_outliers(spark: SparkSession, data_dir: str, threshold: float =
 def hourly_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, bytes and distinct hosts per hour (wall-clock hour of the line)."""
     logs = parsed_logs(spark, data_dir)
-    # The day plus its full hours; ``date_trunc`` would go through the session's time zone.
-    hour = (F.to_date("datetime").cast("timestamp_ntz")
-            + F.make_dt_interval(hours=F.hour("datetime")))
-    return logs.groupBy(hour.alias("hour")).agg(
+    return logs.groupBy(hour_of(F.col("datetime")).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("total_bytes"),
         F.count_distinct("host").alias("hosts"))
 
@@ -175,6 +172,31 @@ def host_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("total_bytes"))
 
 
+def host_visits(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Visits of each host: its requests, split wherever it pauses for over ``gap`` seconds.
+
+    Requests in one slot of at most ``gap`` seconds always belong to the same visit, so
+    they are first aggregated per slot, in every task.  What is put in order per host is
+    then a few rows a day, also for a host that sends most of the requests.
+    """
+    time = F.col("datetime")
+    second = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    slots = parsed_logs(spark, data_dir).groupBy(
+        "host", F.to_date(time).alias("_day"), F.floor(second / max(gap, 1)).alias("_slot")).agg(
+        F.min(time).alias("started"), F.max(time).alias("ended"),
+        F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("total_bytes"))
+    in_order = Window.partitionBy("host").orderBy("started")
+    pause = F.col("started") - F.lag("ended").over(in_order)
+    # The first slot has none before it; requests without a valid time are a visit of their own.
+    begins = F.coalesce(pause > F.make_dt_interval(secs=F.lit(gap)), F.lit(True))
+    numbered = slots.withColumn("_begins", begins.cast("int")).withColumn(
+        "_visit", F.sum("_begins").over(in_order))
+    return numbered.groupBy("host", "_visit").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"),
+        F.sum("requests").alias("requests"), F.try_sum("total_bytes").alias("total_bytes")
+    ).drop("_visit")
+
+
 # --- the same results in plain SQL over the raw ``access_lines`` table -----------------
 
 PARSED_ACCESS_LOG_SQL = r"""
@@ -237,3 +259,21 @@ SELECT host, CAST(datetime AS DATE) AS day, count(*) AS requests,
        CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM ({PARSED_ACCESS_LOG_SQL}) GROUP BY 1, 2
 """
+
+HALF_HOUR_VISITS_SQL = f"""
+WITH l AS (SELECT *, coalesce(datetime - lag(datetime) OVER w > INTERVAL 30 MINUTE, true) AS b
+           FROM ({PARSED_ACCESS_LOG_SQL}) WINDOW w AS (PARTITION BY host ORDER BY datetime)),
+v AS (SELECT *, sum(b::INT) OVER (PARTITION BY host ORDER BY datetime
+                                  RANGE UNBOUNDED PRECEDING) AS visit FROM l)
+SELECT host, min(datetime) AS started, max(datetime) AS ended, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM v GROUP BY host, visit
+"""
+
+HOURLY_ERRORS_SQL = f"""
+SELECT date_trunc('hour', datetime) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors
+FROM ({PARSED_ACCESS_LOG_SQL.replace("AS host,", r"""AS host,
+       TRY_CAST(regexp_extract(line, '" (\d+) \d+$', 1) AS BIGINT) AS status,""")}) GROUP BY 1
+"""

@@ -48,17 +48,28 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",",
-             quote: str | None = None) -> DataFrame:
-    """Headerless CSV with a fixed schema; an empty field reads as NULL."""
+             quote: str | None = None, line_breaks: bool = False) -> DataFrame:
+    """Headerless CSV with a fixed schema; an empty field reads as NULL.
+
+    With ``line_breaks``, quoted values may hold line breaks and doubled quotes; each file
+    is then read by one task.
+    """
     reader = spark.read.schema(schema).option("header", "false").option("sep", sep)
+    if line_breaks:
+        reader = (reader.option("multiLine", "true").option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     if quote is not None:
         reader = reader.option("quote", quote)
     return reader.csv(path)
 
 
 def read_lines_with_file(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of text files tagged with the path of the file they came from."""
-    return (spark.read.text(path)
+    """Raw lines of text files tagged with the path of the file they came from.
+
+    Only a line feed ends a line; a carriage return is part of its text.
+    """
+    return (spark.read.text(path, lineSep="\n")
             .selectExpr("_metadata.file_path AS file_name", "value AS line"))
 
 

@@ -105,12 +105,15 @@ def stream_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 # --- running aggregates -----------------------------------------------------------------
 
-def start_updates(aggregated: DataFrame, out: str, available_now: bool = True
-                  ) -> StreamingQuery:
-    """Run a streaming aggregate, writing the rows each batch changed to ``out/updates``."""
+def start_updates(aggregated: DataFrame, out: str, available_now: bool = True,
+                  seconds: float | None = None) -> StreamingQuery:
+    """Run a streaming aggregate, writing the rows each batch changed to ``out/updates``.
+
+    Without ``available_now`` it runs for ``seconds``, or until it is stopped.
+    """
     return run_stream(aggregated, f"{out}/_checkpoint",
                       lambda batch, batch_id: write_batch(batch, f"{out}/updates", batch_id),
-                      output_mode="update", available_now=available_now)
+                      output_mode="update", available_now=available_now, seconds=seconds)
 
 
 def final_updates(spark: SparkSession, out: str, key: list[str]) -> DataFrame:

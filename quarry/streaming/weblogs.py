@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.functions.parsing import parse_access_log
+from quarry.functions.parsing import hour_of, parse_access_log
 from quarry.sources import keyed
 from quarry.sources.paths import output_path
 from quarry.streaming.points import final_updates, start_updates
-from quarry.streaming.runner import run_stream
+from quarry.streaming.runner import run_stream, write_batch
 from quarry.streaming.sources import table_stream
 
 DEFAULT_TABLE = "weblogs.access_log_stream"
@@ -91,3 +91,34 @@ def host_totals(lines: DataFrame) -> DataFrame:
     rows = parse_access_log(lines)
     return rows.groupBy("host").agg(F.count(F.lit(1)).alias("requests"),
                                     F.try_sum("bytes").alias("total_bytes"))
+
+
+def hourly_errors(lines: DataFrame) -> DataFrame:
+    """Streaming requests, client errors and server errors per hour of (line) rows.
+
+    There is no lateness limit: a line counts for its hour whenever it arrives.
+    """
+    status = F.col("status")
+    return parse_access_log(lines, status=True).groupBy(
+        hour_of(F.col("datetime")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(status.between(400, 499)).alias("client_errors"),
+        F.count_if(status.between(500, 599)).alias("server_errors"))
+
+
+def stream_hourly_errors(spark: SparkSession, data_dir: str, seconds: float | None = None,
+                         out: str | None = None, max_files_per_trigger: int | None = None
+                         ) -> DataFrame:
+    """Failing requests per hour of the log; each batch emits the hours it changed.
+
+    The job reads everything there is, or watches the log for ``seconds``.  Calling again
+    with the same ``out`` goes on from the recorded progress.  Returns the latest counts.
+    """
+    path = output_path(spark, out, "stream_hourly_errors")
+    lines = table_stream(spark, data_dir, "access_lines", max_files_per_trigger)
+    # An empty batch gives the result its columns when no line has arrived yet.
+    counts = hourly_errors(lines)
+    write_batch(spark.createDataFrame([], counts.schema), f"{path}/updates", -1)
+    start_updates(counts, path, available_now=seconds is None, seconds=seconds)
+    return final_updates(spark, path, ["hour"]).select(
+        "hour", "requests", "client_errors", "server_errors")
