@@ -25,7 +25,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.documents import read_documents, text_bytes
@@ -110,8 +110,9 @@ def close_fingerprints(bits: DataFrame, max_distance: int = 4, blocks: int = 7,
     masks = block_masks(blocks, blocks - max_distance)
     keyed = bits.select("bits", F.posexplode(F.array(
         *[F.col("bits").bitwiseAND(F.lit(m)) for m in masks])).alias("choice", "block"))
-    under = F.count(F.lit(1)).over(Window.partitionBy("choice", "block"))
-    shared = staged(keyed.withColumn("n", under).where("n > 1"), "fingerprint_blocks")
+    # Counted in every task first and then joined, so no task holds all of a crowded block.
+    under = keyed.groupBy("choice", "block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = staged(keyed.join(under, ["choice", "block"]), "fingerprint_blocks")
     few = shared.where(F.col("n") <= crowd)
     a, b = few.alias("a"), few.alias("b")
     pairs = a.join(b, F.expr(
