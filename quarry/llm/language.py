@@ -155,7 +155,13 @@ def language(spark: SparkSession, network: ByteNetwork, text: str = "text") -> C
 
 def keep_known_languages(docs: DataFrame, network: ByteNetwork, text: str = "text",
                          languages: list[str] | None = None) -> DataFrame:
-    """``docs`` without texts of undetermined language or, if given, outside ``languages``."""
+    """``docs`` without texts of undetermined language or, if given, outside ``languages``.
+
+    When no language could be learned, as from a corpus without labels, only texts without
+    a letter are dropped; no text then counts as one of the given ``languages``.
+    """
+    if languages is None and not network.classes:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     found = language(docs.sparkSession, network, text)["lang"]
     wanted = network.classes if languages is None else languages
     return docs.where(found.isin(wanted))

@@ -61,3 +61,9 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_docs, tmp_path):
             kept = stage(spark, start, str(tmp_path))
             assert kept.columns == docs.columns, name
             kept.collect()
+
+
+def test_a_corpus_without_language_labels_is_kept(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_languages(spark, docs, "")
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 1, 5, 6, 7]
