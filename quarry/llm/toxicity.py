@@ -1,10 +1,13 @@
-"""Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary texts.
+"""Toxicity from two language models, one of toxic and one of ordinary texts.
 
-Both models are interpolated bigram models over the same words.  As Kneser and Ney
-proposed, an expression counts once for each different word before it, so a passage that
-is copied many times counts once.  Only what a class has seen in more than ``discount``
-contexts counts for it; all else falls back to counts that the classes share, so rare
-expressions get the same probability from both and say nothing about the class.
+Both models are bigram models over the same words.  As Kneser and Ney proposed, an
+expression does not count as often as it occurs but once for each new surrounding, and a
+discount estimated from the counts is taken off.  A text adds at most one, so neither a
+passage that is copied many times nor a name that one text repeats weighs much.
+
+Both models back off to what the classes share: ``word_prior`` and ``pair_prior`` counts at
+the shared rate are added to each class.  An expression that is rare in both is therefore
+about as likely in both, and the difference grows with every further text.
 
 A text is compared in stretches of ``stretch`` words: the difference of the two models'
 log-likelihoods, divided by the stretch's length.  Its most toxic stretch decides, so an
@@ -34,65 +37,64 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(LETTERS).split()
 
 
-def _contexts(flat: np.ndarray, size: int
-              ) -> tuple[np.ndarray, np.ndarray, dict[tuple[int, int], int]]:
-    """In how many contexts each word number, all pairs that a word begins, and each pair
-    of several contexts occur in texts split by 0."""
-    words = np.unique(flat[:-1] * size + flat[1:]) % size
-    a, b = flat[1:-1], flat[2:]
-    inside = (a > 0) & (b > 0)
-    pairs, which = np.unique(a[inside] * size + b[inside], return_inverse=True)
-    before = np.unique(flat[:-2][inside] * len(pairs) + which)
-    seen = np.bincount(before % max(1, len(pairs)), minlength=len(pairs))
-    often = seen > 1
-    return (np.bincount(words, minlength=size), np.bincount(pairs // size, seen, size),
-            dict(zip(zip((pairs[often] // size).tolist(), (pairs[often] % size).tolist()),
-                     seen[often].tolist())))
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
+
+def _texts_with_news(units: np.ndarray, before: np.ndarray, after: np.ndarray,
+                     text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every unit, and how many texts have it between two words where no earlier text has it."""
+    places = sum(x.astype(np.uint64) * m for x, m in zip((units, before, after), MIX))
+    first = np.unique(places, return_index=True)[1]
+    many = int(text.max(initial=0)) + 1
+    return np.unique(np.unique(units[first] * many + text[first]) // many, return_counts=True)
+
+
+def _discount(counts: np.ndarray) -> float:
+    """Kneser and Ney's estimate from how many counts are 1 and how many are 2."""
+    once, twice = (counts == 1).sum(), (counts == 2).sum()
+    return float(once / (once + 2 * twice)) if once else 0.0
+
+
+def _gain(counts: np.ndarray, toxic_share: np.ndarray | float, prior: float) -> np.ndarray:
+    """Log-ratio of the toxic to the ordinary rate, from the counts of both (2 rows)."""
+    left = np.maximum(counts - [[_discount(row)] for row in counts], 0)
+    shared = left.sum(0)
+    return (np.log((left[0] + prior) / (shared * toxic_share + prior))
+            - np.log((left[1] + prior) / (shared * (1 - toxic_share) + prior)))
 
 
 class ClassModels:
     """Per word and per word pair, how much likelier the toxic model finds it."""
 
-    def __init__(self, toxic: list[bytes], ordinary: list[bytes],
-                 discount: float = 8.0, stretch: int = 3) -> None:
+    def __init__(self, toxic: list[bytes], ordinary: list[bytes], word_prior: float = 2.0,
+                 pair_prior: float = 4.0, stretch: int = 3) -> None:
         self.stretch = stretch
-        numbers: dict[bytes, int] = {}
-        flats = [np.concatenate([[0], *(np.array([numbers.setdefault(w, len(numbers) + 1) for w in words_of(t)]
-                                                 + [0], np.int64) for t in texts), [0]]).astype(np.int64)
-                 for texts in (toxic, ordinary)]
-        counts = [_contexts(flat, len(numbers) + 1) for flat in flats]
-        for n, *_ in counts:
-            n[0] = 0
-        known = np.flatnonzero(np.maximum(counts[0][0], counts[1][0]) > discount)
-        place = {k: j for j, k in enumerate(known.tolist(), 1)}
-        self.ids = {w: place[k] for w, k in numbers.items() if k in place}  # 0 is any other word
-        contexts = counts[0][0] + counts[1][0]
-        shared = np.array([1, *(contexts[known] + 1)], float)
-        shared /= contexts.sum() + len(numbers) + 1
-        words, backoffs, pairs = [], [], []
-        for unigrams, begun, bigrams in counts:
-            own = np.array([0, *unigrams[known]], float)
-            total = max(unigrams.sum(), 1)
-            taken = np.maximum(own - discount, 0)
-            words.append(taken / total + (1 - taken.sum() / total) * shared)
-            after = np.array([0, *begun[known]])
-            kept = {(place[a], place[b]): n - discount for (a, b), n in bigrams.items()
-                    if n > discount and a in place and b in place}
-            left = np.ones(len(known) + 1)
-            for (a, _), n in kept.items():
-                left[a] -= n / after[a]
-            backoffs.append(np.maximum(left, 1e-9))
-            pairs.append({k: n / after[k[0]] for k, n in kept.items()})
-        # A text's first word, and any word after an unknown one, has no context.
-        self.word = np.log(words[0] / words[1])
-        self.word[0] = 0
-        self.backoff = np.log(backoffs[0] / backoffs[1])
-        both = sorted(set(pairs[0]) | set(pairs[1]))
-        value = [np.log((pairs[0].get((a, b), 0) + backoffs[0][a] * words[0][b])
-                        / (pairs[1].get((a, b), 0) + backoffs[1][a] * words[1][b]))
-                 for a, b in both]
-        self.pair_keys = np.array([a * (len(known) + 1) + b for a, b in both] + [1 << 62])
-        self.pair = np.array([*value, 0.0])
+        self.ids: dict[bytes, int] = {}  # 0 is any other word
+        classes = [[np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words_of(t)] + [0],
+                             np.int64) for t in texts] for texts in (toxic, ordinary)]
+        size = len(self.ids) + 1
+        words, pairs = np.zeros((2, size)), []
+        for row, texts in zip(words, classes):
+            flat = np.concatenate([[0], *texts, [0]]).astype(np.int64)
+            text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+            word = flat[1:-1]
+            inside = word > 0
+            found, n = _texts_with_news(word[inside], flat[:-2][inside], flat[2:][inside], text[inside])
+            row[found] = n
+            inside = (word[:-1] > 0) & (word[1:] > 0)
+            pairs.append(_texts_with_news((word[:-1] * size + word[1:])[inside], flat[:-3][inside],
+                                          flat[3:][inside], text[:-1][inside]))
+        self.word = _gain(words, words[0].sum() / max(1, words.sum()), word_prior)
+        keys = np.unique(np.concatenate([found for found, _ in pairs]))
+        counts = np.zeros((2, len(keys)))
+        for row, (found, n) in zip(counts, pairs):
+            row[np.searchsorted(keys, found)] = n
+        # A pair only adds what its second word does not say already.
+        second = self.word[keys % size]
+        share = counts[0].sum() / max(1, counts.sum())
+        likely = share * np.exp(second)
+        self.pair_keys = np.append(keys, 1 << 62)
+        self.pair = np.append(second + _gain(counts, likely / (likely + 1 - share), pair_prior), 0.0)
         self.slope, self.offset = 1.0, 0.0
 
     def difference(self, words: list[bytes]) -> float:
@@ -101,9 +103,7 @@ class ClassModels:
             return 0.0
         ids = np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
         gain = self.word[ids]
-        before = ids[:-1]
-        gain[1:] += self.backoff[before]
-        keys = before * len(self.word) + ids[1:]
+        keys = ids[:-1] * len(self.word) + ids[1:]
         at = np.searchsorted(self.pair_keys, keys)
         gain[1:] = np.where(self.pair_keys[at] == keys, self.pair[at], gain[1:])
         sums = np.concatenate([[0.0], np.cumsum(gain)])
