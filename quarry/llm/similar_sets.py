@@ -28,6 +28,8 @@ from quarry.llm.repeated_passages import Phrases
 from quarry.operators.graph import connected_components
 from quarry.sources.paths import staged
 
+TRIES = 4  # leaders that a set is compared with in one turn
+
 
 def shingle_set(phrases: Phrases, text: bytes, shingle: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of lower-cased ``text``.
@@ -124,14 +126,31 @@ def _with_component(index: DataFrame, links: DataFrame | None) -> DataFrame:
         "component", F.coalesce("component", "set")), "index_components")
 
 
-def _leaders(index: DataFrame, turn: int) -> DataFrame:
-    """(a, b): each set with one leader of its blocks that is not in its component yet."""
-    lead = F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(turn))).alias("lead")
+def _with_room(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that can be linked, from one row (a, b, n, left) for each shared index entry.
+
+    ``n`` is the size of both sets together and ``left`` the least that either has from the
+    shared shingle on.  It is least at the last one, and all before that were counted.
+    """
+    room = met.groupBy("a", "b", "n").agg(F.count(F.lit(1)).alias("shared"), F.min("left").alias("left"))
+    return room.where((100 + percent) * (F.col("shared") - 1 + F.col("left")) >= percent * F.col("n"))
+
+
+def _leaders(index: DataFrame, turn: int, percent: int) -> DataFrame:
+    """(a, b): each set with up to ``TRIES`` leaders of its blocks outside its component.
+
+    The first turn prefers the same leader for all blocks, later ones another for each block.
+    """
+    draw = F.xxhash64("set", F.col("token") * F.lit(min(turn, 1)), F.lit(turn))
+    lead = F.min_by(F.struct("set", "component", "n", "at"), draw).alias("lead")
     blocks = index.groupBy("token", "block").agg(
         lead, (F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    met = index.join(blocks, ["token", "block"]).where("component <> lead.component")
-    return met.groupBy("set", F.col("lead.set").alias("b")).count().groupBy(
-        F.col("set").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    met = index.join(blocks, ["token", "block"]).where("component <> lead.component").select(
+        F.col("set").alias("a"), F.col("lead.set").alias("b"), (F.col("n") + F.col("lead.n")).alias("n"),
+        F.least(F.col("n") - F.col("at"), F.col("lead.n") - F.col("lead.at")).alias("left"))
+    best = Window.partitionBy("a").orderBy(F.desc("shared"), F.xxhash64("a", "b"))
+    return _with_room(met, percent).withColumn("rank", F.row_number().over(best)).where(
+        F.col("rank") <= TRIES).select("a", "b")
 
 
 def _candidates(index: DataFrame, percent: int) -> DataFrame:
@@ -148,9 +167,7 @@ def _candidates(index: DataFrame, percent: int) -> DataFrame:
         F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b"),
         (F.col("a.n") + F.col("b.n")).alias("n"),
         F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")).alias("left"))
-    # ``left`` is least at the last shared entry; all that are shared before it were counted.
-    room = met.groupBy("a", "b", "n").agg((F.count(F.lit(1)) - 1 + F.min("left")).alias("most"))
-    return room.where((100 + percent) * F.col("most") >= percent * F.col("n")).select("a", "b")
+    return _with_room(met, percent).select("a", "b")
 
 
 def _derived(pairs: DataFrame, answers: DataFrame, percent: int) -> DataFrame:
@@ -195,12 +212,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     turn, going = 0, True
     while going:
         placed = _with_component(index, links)
-        found = _compared(_leaders(placed, turn), sets, percent)
+        found = _compared(_leaders(placed, turn, percent), sets, percent)
         tried, linked = found.agg(F.count(F.lit(1)), F.count_if("linked")).first()
         answers = found if answers is None else answers.unionByName(found)
         links = answers.where("linked").select("a", "b")
         # Where leaders link few of the sets, the rest is for the pairwise search.
-        turn, going = turn + 1, linked > 0 and 10 * linked >= tried
+        turn, going = turn + 1, linked > 0 and 20 * linked >= tried
     derived = _derived(_candidates(_with_component(index, links), percent), answers, percent)
     open_pairs = derived.where("linked IS NULL").select("a", "b")
     links = links.unionByName(derived.where("linked").select("a", "b")).unionByName(
@@ -230,8 +247,10 @@ def _whole_sets(texts: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
 
     picked = texts.join(chosen.select(F.col("doc_id").alias("first")),
                         F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    return staged(picked.select("text").mapInArrow(whole, "set long, tokens array<long>").join(
-        chosen.select("set"), "set", "left_semi").dropDuplicates(["set"]), "whole_sets")
+    sets = staged(picked.select("text").mapInArrow(whole, "set long, tokens array<long>").join(
+        chosen.select("set"), "set", "left_semi"), "whole_sets")
+    # Only repeated ids give a set twice.
+    return sets if sets.count() == chosen.count() else staged(sets.dropDuplicates(["set"]), "whole_sets")
 
 
 def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
