@@ -147,9 +147,33 @@ def parse_xy(text: Column) -> tuple[Column, Column, Column]:
 
 # --- JSON held in a text column ------------------------------------------------------
 
-def parse_json_fields(lines: DataFrame, schema: str, column: str = "value") -> DataFrame:
-    """The fields of the JSON object in ``column`` of each row, typed by ``schema``.
+# Everything up to a number outside the strings of a JSON text, and the number.
+_JSON_NUMBER = (r"""(?s)\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)"""
+                r"""(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+(?:[,\]}]|$))""")
 
-    A line that is not a JSON object gives a row of NULLs (permissive parsing).
+
+def json_fields(line: Column) -> Column:
+    """The fields of a line that is one JSON object, as a map to VARIANT; else NULL.
+
+    A VARIANT rounds numbers that have too many digits.  To keep them as written, a number is
+    held as text that starts with ``number_mark``; ``json_text`` writes it as a number again.
     """
-    return lines.select(F.from_json(F.col(column), schema).alias("_json")).select("_json.*")
+    mark = number_mark(line)
+    marked = F.regexp_replace(line, F.lit(_JSON_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    # What follows the first JSON value is not checked, so the line is put before another one.
+    framed = F.try_parse_json(F.concat(F.lit('{"line":'), marked, F.lit(',"'), mark, F.lit('":"end"}')))
+    parts = F.try_variant_get(framed, F.lit("$"), "map<string,variant>")
+    whole = F.try_variant_get(parts[mark], F.lit("$"), "string") == "end"
+    is_object = F.schema_of_variant(parts["line"]).startswith("OBJECT")
+    return F.when(whole & is_object, F.try_variant_get(parts["line"], F.lit("$"), "map<string,variant>"))
+
+
+def number_mark(line: Column) -> Column:
+    """What numbers of ``line`` start with in ``json_fields``: no line holds its own digest."""
+    return F.md5(line.cast("binary"))
+
+
+def json_text(fields: Column, line: Column) -> Column:
+    """``fields`` that ``json_fields`` took from ``line``, as a JSON object."""
+    return F.regexp_replace(F.to_json(fields), F.concat(
+        F.lit('"'), number_mark(line), F.lit('([^"]++)"')), F.lit("$1"))

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from quarry.plans import (colours, comments, graph, imports, orders, pageviews, points, temperatures,
-                          weather, weblogs, words)
+from quarry.plans import (colours, comments, graph, imports, json_comments, orders, pageviews, points,
+                          temperatures, weather, weblogs, words)
 from quarry.streaming import points as stream_points
 from quarry.streaming import weblogs as stream_weblogs
 
-_MODULES = [imports, words, comments, pageviews, weather, weblogs, graph, orders, points, colours,
+_MODULES = [imports, json_comments, words, comments, pageviews, weather, weblogs, graph, orders, points, colours,
             temperatures, stream_points, stream_weblogs]
 
 _NAMES = [
-    "raw_import", "word_count", "word_count_normalized", "top_words",
+    "raw_import", "comment_json_rows", "word_count", "word_count_normalized", "top_words",
     "subreddit_average", "comment_split", "relative_score", "relative_score_broadcast",
     "subreddit_score_stats", "top_authors", "subreddit_daily_counts", "thread_sizes",
     "comment_reply_depth", "comment_depth_profile", "comment_dedup_latest", "subreddit_top_words",
@@ -23,12 +23,12 @@ _NAMES = [
     "weather_etl", "temp_range", "temp_range_sql", "weather_monthly_summary",
     "weather_quality_report", "station_yearly_range",
     "load_logs", "host_traffic", "bytes_per_host", "log_correlation", "log_correlation_stored",
-    "host_traffic_outliers", "hourly_log_stats", "top_paths",
+    "host_traffic_outliers", "hourly_log_stats", "top_paths", "path_size_percentiles",
     "host_daily_traffic", "host_visits", "log_stream_load", "stream_log_bytes_per_host",
     "stream_hourly_errors",
-    "graph_edges", "graph_degree", "graph_components", "page_rank",
+    "graph_edges", "graph_degree", "graph_components", "graph_triangles", "graph_cycles", "page_rank",
     "bfs_distances", "shortest_path", "bfs_level_sizes",
-    "order_parts_report", "orders_denormalize", "order_parts_lookup",
+    "order_parts_report", "orders_denormalize", "order_parts_lookup", "orders_refresh",
     "xy_batch_fit", "stream_parse_xy", "stream_running_sums", "stream_regression",
     "stream_regression_per_topic", "stream_message_dedup",
     "colour_label_index", "colour_lab_features", "colour_hsv_features", "colour_classify_rgb",

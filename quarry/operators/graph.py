@@ -209,3 +209,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return found.unionByName(roots.distinct()).unionByName(
         alone.distinct().withColumn("component", F.col("node"))).groupBy("node").agg(
         F.min("component").alias("component"))
+
+
+def triangles(links: DataFrame) -> DataFrame:
+    """(node, neighbours, triangles) for every node with a neighbour; directions don't matter.
+
+    ``links`` has (source, target).  Each link is kept at its end with fewer neighbours, so even
+    a hub keeps few of its links (at most the square root of twice their number), and pairs of
+    links that meet there stay few.
+    """
+    pairs = staged(links.where("source <> target").select(
+        F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")).distinct(),
+        "neighbours")
+    degrees = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("neighbours")), "neighbour_counts")
+    ends = [degrees.select(F.col("node").alias(end), F.struct("neighbours", "node").alias(f"_{end}"))
+            for end in ("a", "b")]
+    kept = staged(pairs.join(ends[0], "a").join(ends[1], "b").select(
+        F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")).select(
+        F.col("low.node").alias("low"), F.col("high.node").alias("high"),
+        F.col("high.neighbours").alias("n")), "kept_links")
+    x, y = kept.alias("x"), kept.alias("y")
+    corners = x.join(y, F.expr("x.low = y.low AND struct(x.n, x.high) < struct(y.n, y.high)")).select(
+        F.col("x.low").alias("corner"), F.col("x.high").alias("low"), F.col("y.high").alias("high"))
+    counts = corners.join(kept.select("low", "high"), ["low", "high"]).select(
+        F.explode(F.array("corner", "low", "high")).alias("node")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("triangles"))
+    return degrees.join(counts, "node", "left").select(
+        "node", "neighbours", F.coalesce("triangles", F.lit(0).cast("bigint")).alias("triangles"))

@@ -22,10 +22,12 @@ from quarry.operators.relational import top_n_ties
 from quarry.operators.stats import correlation
 from quarry.sources import keyed
 from quarry.sources.paths import staged
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 
 DEFAULT_TABLE = "weblogs.access_log"
 LOG_KEY = ["host", "id"]
+SIZES_TABLE = "weblogs.path_sizes"
+SKETCH_SIZE = 4000
 
 
 def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,10 @@ def with_row_ids(rows: DataFrame, run_id: str | None = None) -> DataFrame:
     return rows.select(ident.alias("id"), *rows.columns)
 
 
+def _log_files(spark: SparkSession, data_dir: str) -> str:
+    return keyed.source_state(spark, table_path(data_dir, "access_lines"))
+
+
 def load_logs(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
               out: str | None = None) -> DataFrame:
     """Parse the log lines and replace keyed table ``table`` with them.
@@ -54,7 +60,7 @@ def load_logs(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
     """
     path = out or keyed.table_folder(spark, table)
     rows = with_row_ids(parsed_logs(spark, data_dir))
-    return keyed.replace_keyed_table(rows, table, LOG_KEY, path, source=data_dir).select(
+    return keyed.replace_keyed_table(rows, table, LOG_KEY, path, source=_log_files(spark, data_dir)).select(
         "id", "host", "datetime", "path", "bytes")
 
 
@@ -62,10 +68,10 @@ def stored_logs(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE,
                 rebuild: bool = False) -> DataFrame:
     """The log table that ``load_logs`` stored from ``data_dir``.
 
-    It is loaded first when it is missing or holds another folder's lines, or on
-    ``rebuild`` (for lines that came since).
+    It is loaded first when it is missing or the log files are others or have changed
+    since, or on ``rebuild``.
     """
-    if rebuild or not keyed.loaded_from(spark, table, data_dir):
+    if rebuild or not keyed.loaded_from(spark, table, _log_files(spark, data_dir)):
         load_logs(spark, data_dir, table)
     return spark.table(table)
 
@@ -124,6 +130,42 @@ def log_correlation_stored(spark: SparkSession, data_dir: str, table: str = DEFA
     return request_bytes_correlation(stored_logs(spark, data_dir, table, rebuild))
 
 
+def daily_path_sizes(logs: DataFrame) -> DataFrame:
+    """(path, day, requests, sizes): a quantile sketch of the response bytes per path and day.
+
+    Sketches merge, and with ``SKETCH_SIZE`` the rank of a quantile stays within 0.5 % however
+    many are merged.  Up to about that many responses a sketch holds them all.
+    """
+    return logs.groupBy("path", F.to_date("datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.kll_sketch_agg_bigint("bytes", F.lit(SKETCH_SIZE)).alias("sizes"))
+
+
+def path_size_percentiles(spark: SparkSession, data_dir: str, first_day: str | None = None,
+                          last_day: str | None = None, table: str = SIZES_TABLE,
+                          rebuild: bool = False) -> DataFrame:
+    """Requests, median and 99th percentile of response bytes per path, from one day to another.
+
+    Answered from the stored daily summaries, both days included.  These are made first when they
+    are missing or the log files are others or have changed since, or on ``rebuild``.
+    """
+    files = _log_files(spark, data_dir)
+    if rebuild or not keyed.loaded_from(spark, table, files):
+        keyed.replace_keyed_table(daily_path_sizes(parsed_logs(spark, data_dir)), table,
+                                  ["day", "path"], keyed.table_folder(spark, table), source=files)
+    days = spark.table(table)
+    if first_day is not None:
+        days = days.where(F.col("day") >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        days = days.where(F.col("day") <= F.lit(last_day).cast("date"))
+    merged = days.groupBy("path").agg(
+        F.sum("requests").alias("requests"),
+        F.kll_merge_agg_bigint("sizes", F.lit(SKETCH_SIZE)).alias("sizes"))
+    return merged.select("path", "requests", *[
+        F.kll_sketch_get_quantile_bigint("sizes", F.lit(q)).alias(name)
+        for q, name in ((0.5, "p50"), (0.99, "p99"))])
+
+
 def host_traffic_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0
                           ) -> DataFrame:
     """Hosts sent far more or fewer bytes than their number of requests suggests.

@@ -9,7 +9,7 @@ Parquet has no primary key, so a key is a layout plus a rule:
   value is spread over several files instead of landing in one task;
 * the key columns are recorded in the table properties (``quarry.key``);
 * without a chosen folder, a table's files go to its namespace's own location, and the
-  property ``quarry.source`` names the data folder that the table was loaded from;
+  property ``quarry.source`` tells which input files the table was loaded from;
 * an upsert writes the merged table to a new folder and then repoints the catalog
   table at it, so readers never see a half-written table and re-running the same
   batch after a stop gives the same table.
@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators.relational import upsert_by_key
 
@@ -30,7 +31,8 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{where}")
 
 
-def _quoted(table: str) -> str:
+def quoted_name(table: str) -> str:
+    """A table name as SQL, each part in backquotes."""
     return ".".join(f"`{part}`" for part in table.split("."))
 
 
@@ -49,12 +51,21 @@ def table_folder(spark: SparkSession, table: str) -> str:
     return f"{location}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def source_state(spark: SparkSession, *paths: str) -> str:
+    """The input folders and a digest of the names, sizes and times of their files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    # Without its content, a file is only listed and not read.
+    found = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
+        F.count("h"), F.bit_xor("h")).first()
+    return " ".join([*paths, *map(str, found)])
+
+
 def loaded_from(spark: SparkSession, table: str, source: str) -> bool:
-    """Whether ``table`` exists and was loaded from the data folder ``source``."""
+    """Whether ``table`` exists and was loaded from files in the state ``source``."""
     if not spark.catalog.tableExists(table):
         return False
-    properties = spark.sql(f"SHOW TBLPROPERTIES {_quoted(table)}").collect()
-    return {p["key"]: p["value"] for p in properties}.get("quarry.source") == source.rstrip("/")
+    properties = spark.sql(f"SHOW TBLPROPERTIES {quoted_name(table)}").collect()
+    return {p["key"]: p["value"] for p in properties}.get("quarry.source") == source
 
 
 def write_clustered(df: DataFrame, path: str, key: list[str],
@@ -72,8 +83,8 @@ def replace_keyed_table(df: DataFrame, table: str, key: list[str], path: str,
     The new rows are written to ``path`` first.  An existing table with the same columns
     is then repointed at it, so readers switch from the old rows to the new ones at once
     and a stop before the switch leaves the old table; otherwise the table is created
-    (or re-created with the new columns).  ``source`` is the data folder the rows come
-    from, for ``loaded_from``.  Returns the table as read back.
+    (or re-created with the new columns).  ``source`` is the ``source_state`` of the
+    rows' files, for ``loaded_from``.  Returns the table as read back.
     """
     spark = df.sparkSession
     namespace = table.split(".")[0] if "." in table else None
@@ -82,14 +93,14 @@ def replace_keyed_table(df: DataFrame, table: str, key: list[str], path: str,
     write_clustered(df, path, key, partitions)
     written = spark.read.parquet(path).schema
     if spark.catalog.tableExists(table) and spark.table(table).schema == written:
-        spark.sql(f"ALTER TABLE {_quoted(table)} SET LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {quoted_name(table)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {_quoted(table)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quoted_name(table)}")
         spark.catalog.createTable(table, path=path, source="parquet")
-    spark.sql(f"ALTER TABLE {_quoted(table)} SET TBLPROPERTIES "
+    spark.sql(f"ALTER TABLE {quoted_name(table)} SET TBLPROPERTIES "
               f"('quarry.key' = '{','.join(key)}', "
-              f"'quarry.source' = {quoted_text(source.rstrip('/'))})")
+              f"'quarry.source' = {quoted_text(source)})")
     return spark.table(table)
 
 
@@ -103,7 +114,7 @@ def upsert_keyed_table(spark: SparkSession, table: str, updates: DataFrame, key:
     """
     merged = upsert_by_key(spark.table(table), updates, key)
     write_clustered(merged, path, key, partitions)
-    spark.sql(f"ALTER TABLE {_quoted(table)} SET LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {quoted_name(table)} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

@@ -52,13 +52,17 @@ def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",",
     """Headerless CSV with a fixed schema; an empty field reads as NULL.
 
     With ``line_breaks``, quoted values may hold line breaks and doubled quotes; each file
-    is then read by one task.
+    is then read by one task.  Carriage returns inside values stay as they are, unless the
+    first line ends in one: then all lines do.
     """
     reader = spark.read.schema(schema).option("header", "false").option("sep", sep)
     if line_breaks:
         reader = (reader.option("multiLine", "true").option("escape", '"')
                   .option("ignoreLeadingWhiteSpace", "false")
                   .option("ignoreTrailingWhiteSpace", "false"))
+        first = spark.read.text(path, lineSep="\n").first()
+        if not (first and first[0].endswith("\r") and first[0].count('"') % 2 == 0):
+            reader = reader.option("lineSep", "\n")
     if quote is not None:
         reader = reader.option("quote", quote)
     return reader.csv(path)

@@ -65,18 +65,6 @@ def test_observations_from_csv_and_logs_from_text(spark, tmp_path):
         "access.log"
 
 
-def test_json_fields_from_text_lines(spark, tmp_path):
-    from quarry.functions.parsing import parse_json_fields
-    path = tmp_path / "comments.json"
-    # Made-up comment records for the test.
-    path.write_text('{"subreddit": "news", "score": 3, "author": "a"}\n'
-                    '{"subreddit": "art", "score": null, "author": "b", "extra": 1}\n'
-                    'not json\n')
-    schema = "subreddit STRING, score INT, author STRING"
-    rows = parse_json_fields(read_text(spark, str(path)), schema).collect()
-    assert [tuple(r) for r in rows] == [("news", 3, "a"), ("art", None, "b"), (None, None, None)]
-
-
 def test_gzip_inputs_are_spread_over_slots(spark, tmp_path):
     folder = tmp_path / "gz"
     folder.mkdir()
