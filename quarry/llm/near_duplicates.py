@@ -149,12 +149,19 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                        **options) -> DataFrame:
     """``docs`` with only the smallest doc_id of every near-duplicate group, once.
 
-    Rows without a doc_id cannot be chosen or ruled out by it, so they stay.
+    Rows without a doc_id cannot be chosen or ruled out by it, so they stay.  Ids alone decide;
+    texts meet the ids that go in one join, and only those of repeated ids are compared.
     """
-    groups = near_duplicates(docs.where(F.col(doc_id).isNotNull()), doc_id, text, **options)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id))
-    kept = docs.join(first.distinct(), doc_id, "left_semi").dropDuplicates([doc_id])
-    return kept.select(docs.columns).unionByName(docs.where(F.col(doc_id).isNull()))
+    ids = docs.where(F.col(doc_id).isNotNull())
+    groups = staged(near_duplicates(ids, doc_id, text, **options).select(
+        F.col("doc_id").alias(doc_id), (F.col("doc_id") == F.col("component_id")).alias("_first")), "near_groups")
+    gone = groups.where("NOT _first").select(doc_id)
+    repeated = staged(groups.where("_first").groupBy(doc_id).count().where("count > 1").select(doc_id),
+                      "repeated_ids")
+    if not repeated.take(1):
+        return docs.join(gone, doc_id, "left_anti").select(docs.columns)
+    once = docs.join(gone.unionByName(repeated), doc_id, "left_anti").select(docs.columns)
+    return once.unionByName(docs.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id]).select(docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
