@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from quarry.plans import (colours, comments, graph, imports, json_comments, orders, pageviews, points,
-                          temperatures, weather, weblogs, words)
+from quarry.plans import (baskets, breaks, colours, comments, graph, imports, json_comments,
+                          orders, pageviews, points, temperatures, weather, weblogs, words)
 from quarry.streaming import points as stream_points
 from quarry.streaming import weblogs as stream_weblogs
 
-_MODULES = [imports, json_comments, words, comments, pageviews, weather, weblogs, graph, orders, points, colours,
+_MODULES = [imports, json_comments, words, comments, pageviews, weather, weblogs, graph, orders, baskets, breaks, points, colours,
             temperatures, stream_points, stream_weblogs]
 
 _NAMES = [
@@ -28,13 +28,13 @@ _NAMES = [
     "stream_hourly_errors",
     "graph_edges", "graph_degree", "graph_components", "graph_triangles", "graph_cycles", "page_rank",
     "bfs_distances", "shortest_path", "bfs_level_sizes",
-    "order_parts_report", "orders_denormalize", "order_parts_lookup", "orders_refresh",
+    "order_parts_report", "orders_denormalize", "order_parts_lookup", "orders_refresh", "parts_bought_together",
     "xy_batch_fit", "stream_parse_xy", "stream_running_sums", "stream_regression",
     "stream_regression_per_topic", "stream_message_dedup",
     "colour_label_index", "colour_lab_features", "colour_hsv_features", "colour_classify_rgb",
     "colour_classify_lab", "colour_decision_map",
     "tmax_previous_day", "tmax_train", "tmax_train_no_yesterday", "tmax_predict",
-    "tmax_feature_importance", "tmax_test_score",
+    "tmax_feature_importance", "tmax_test_score", "temperature_breaks",
 ]
 
 
