@@ -108,8 +108,10 @@ def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (a, b) with their distance and whether they are linked, from the whole sets."""
-    left, right = sets.select(F.col("set").alias("a"), F.col("tokens").alias("_a")), sets.select(
-        F.col("set").alias("b"), F.col("tokens").alias("_b"))
+    pairs = staged(pairs, "set_pairs")
+    # Only sets that occur in a pair are moved.
+    left, right = [sets.join(pairs.select(F.col(end).alias("set")), "set", "left_semi").select(
+        F.col("set").alias(end), F.col("tokens").alias(f"_{end}")) for end in ("a", "b")]
     common = pairs.join(left, "a").join(right, "b").select(
         "a", "b", F.size("_a").alias("_a"), F.size("_b").alias("_b"),
         F.size(F.array_intersect("_a", "_b")).cast("long").alias("common"))
@@ -217,7 +219,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         answers = found if answers is None else answers.unionByName(found)
         links = answers.where("linked").select("a", "b")
         # Where leaders link few of the sets, the rest is for the pairwise search.
-        turn, going = turn + 1, linked > 0 and 20 * linked >= tried
+        turn, going = turn + 1, linked > 0 and 50 * linked >= tried
     derived = _derived(_candidates(_with_component(index, links), percent), answers, percent)
     open_pairs = derived.where("linked IS NULL").select("a", "b")
     links = links.unionByName(derived.where("linked").select("a", "b")).unionByName(
