@@ -27,9 +27,11 @@ def top_ties(df: DataFrame, group: list[str], value: str) -> DataFrame:
     return df.join(best, on=[*group, value], how="left_semi").select(*df.columns)
 
 
-def top_n_ties(df: DataFrame, value: str, n: int, stage: bool = True) -> DataFrame:
+def top_n_ties(df: DataFrame, value: str, n: int, stage: bool = True, within: float = 0) -> DataFrame:
     """Rows whose ``value`` is at least the ``n``-th largest ``value`` (ties included).
 
+    A value up to ``within`` smaller counts as tied.
+
     The cut-off comes from a per-partition top-``n`` (``orderBy().limit()``), which ships
     at most ``n`` rows per partition, evaluated as a scalar subquery; no global window
     pulls the table into one task.  With ``stage`` the input is first written to shared
@@ -38,7 +40,8 @@ def top_n_ties(df: DataFrame, value: str, n: int, stage: bool = True) -> DataFra
     if stage:
         df = staged(df, "top_n_input")
     cutoff = df.select(value).orderBy(F.desc(value)).limit(n).agg(F.min(value))
-    return df.where(F.col(value) >= cutoff.scalar())
+    least = cutoff.scalar() - within if within else cutoff.scalar()
+    return df.where(F.col(value) >= least)
 
 
 def latest_by_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.colour import lab_to_rgb, rgb_to_hsv, rgb_to_lab, rgb_to_lab_statement
+from quarry.operators.nearest import nearest_points
 from quarry.operators.relational import number_rows
 from quarry.plans.models import SPLIT_SEED, load_model, save_model, split_by_key
-from quarry.sources.paths import output_path
+from quarry.sources.paths import output_path, staged
 from quarry.sources.tables import read_table
 
 HIDDEN_UNITS = 40
@@ -158,6 +159,26 @@ def colour_decision_map(spark: SparkSession, data_dir: str, lum: float = 70,
                          F.col("predicted_word").alias("word"))
 
 
+def nearest_colours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """What people called similar colours: the ``k`` closest labelled samples to each colour.
+
+    Returns R, G, B, sample_id, word, distance (Euclidean in LAB), with every sample tied with
+    the ``k``-th.  Neighbours are searched among distinct colours, so a colour that very many
+    people labelled is compared once.
+    """
+    axes = ["labL", "labA", "labB"]
+    samples = colour_samples(spark, data_dir)
+    named = labelled(samples).select("sample_id", "R", "G", "B", "word").dropDuplicates(["sample_id"])
+    lab = [c.alias(a) for c, a in zip(rgb_to_lab(F.col("R"), F.col("G"), F.col("B")), axes)]
+    known = staged(named.groupBy("R", "G", "B").agg(F.count("*").alias("weight")).select("*", *lab),
+                   "known_colours")
+    colours = samples.select("R", "G", "B").distinct().select("*", *lab)
+    pairs = nearest_points(colours, known, axes, k, smallest=0.5, reach=256.0)
+    near = pairs.select(*[F.col(c).alias(f"of_{c}") for c in "RGB"], "near.*", "distance")
+    return near.join(named, ["R", "G", "B"]).select(
+        *[F.col(f"of_{c}").alias(c) for c in "RGB"], "sample_id", "word", "distance")
+
+
 # --- the same results in plain SQL over the raw ``colour_samples`` table ---------------
 
 COLOUR_WORD_NUMBERING_SQL = """
@@ -194,3 +215,17 @@ SELECT sample_id, CASE WHEN h6 < 0 THEN h6 + 1 ELSE h6 END AS H,
        CASE WHEN d = 0 THEN 0.0 ELSE d / v END AS S, v AS V
 FROM h
 """
+
+CLOSEST_LABELLED_SAMPLES_SQL = f"""
+WITH lab AS ({SAMPLE_LAB_SQL}),
+s AS (SELECT DISTINCT c.sample_id, R, G, B, word, labL, labA, labB
+      FROM colour_samples c JOIN lab ON c.sample_id = lab.sample_id),
+q AS (SELECT R, G, B, min(labL) AS l, min(labA) AS a, min(labB) AS bb FROM s GROUP BY R, G, B),
+d AS (SELECT q.R, q.G, q.B, sample_id, word,
+             sqrt((labL - l) ** 2 + (labA - a) ** 2 + (labB - bb) ** 2) AS distance
+      FROM q CROSS JOIN s WHERE word IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY R, G, B ORDER BY distance) AS position FROM d)
+SELECT R, G, B, sample_id, word, distance FROM n
+QUALIFY distance <= coalesce(max(CASE WHEN position = 5 THEN distance END)
+                             OVER (PARTITION BY R, G, B), 1e9) + 1e-9
+"""
