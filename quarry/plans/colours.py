@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from quarry.functions.colour import lab_to_rgb, rgb_to_hsv, rgb_to_lab, rgb_to_lab_statement
 from quarry.operators.nearest import nearest_points
 from quarry.operators.relational import number_rows
-from quarry.plans.models import SPLIT_SEED, load_model, save_model, split_by_key
-from quarry.sources.paths import output_path, staged
+from quarry.plans.models import SPLIT_SEED, load_model, model_folder, save_model, split_by_key
+from quarry.sources.paths import staged
 from quarry.sources.tables import read_table
 
 HIDDEN_UNITS = 40
@@ -106,12 +106,12 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 def classify(spark: SparkSession, data_dir: str, space: str, model_path: str | None
              ) -> tuple[DataFrame, PipelineModel, str]:
-    """Fit on the training side, save the model to ``model_path`` (a fresh shared
-    folder when not given), and score the validation side."""
+    """Fit on the training side, save the model to ``model_path`` (a new folder
+    beside the catalog's tables when not given), and score the validation side."""
     samples = labelled(colour_samples(spark, data_dir))
     train, validation = split_by_key(samples, ["sample_id"])
     model = fit_colour_classifier(train, space)
-    path = output_path(spark, model_path, f"colour_model_{space}")
+    path = model_folder(spark, model_path, f"colour_{space}")
     save_model(model, path)
     return accuracy(predict_words(model, validation)), model, path
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources import keyed
+
 SPLIT_SEED = 40
 TRAIN_SHARE = 0.75
 _BUCKETS = 1 << 20
@@ -37,3 +39,22 @@ def save_model(model: PipelineModel, path: str) -> None:
 def load_model(path: str) -> PipelineModel:
     """A fitted pipeline saved by ``save_model``."""
     return PipelineModel.load(path)
+
+
+def model_folder(spark: SparkSession, path: str | None, name: str) -> str:
+    """``path`` when the caller chose one, otherwise a new folder beside the catalog's tables."""
+    return path.rstrip("/") if path else keyed.table_folder(spark, f"models.{name}")
+
+
+def remember_model(spark: SparkSession, name: str, path: str, source: str) -> None:
+    """Note in table ``models.<name>`` where the model trained on files in state ``source`` is."""
+    table = f"models.{name}"
+    keyed.replace_keyed_table(spark.createDataFrame([(path,)], "path string"), table, ["path"],
+                              keyed.table_folder(spark, table), 1, source)
+
+
+def remembered_model(spark: SparkSession, name: str, source: str) -> str | None:
+    """Where the latest model ``name`` is, if it was trained on files in state ``source``."""
+    if keyed.loaded_from(spark, f"models.{name}", source):
+        return spark.table(f"models.{name}").first().path
+    return None

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import latest_by_key, previous_day_join
-from quarry.plans.models import SPLIT_SEED, is_training, load_model, save_model
-from quarry.sources.paths import output_path
-from quarry.sources.tables import read_table
+from quarry.plans.models import (SPLIT_SEED, is_training, load_model, model_folder, remember_model,
+                                 remembered_model, save_model)
+from quarry.sources.keyed import source_state
+from quarry.sources.tables import read_table, table_path
 
 PLACE = ["latitude", "longitude", "elevation"]
 FEATURES = ["day_of_year", *PLACE, "yesterday_tmax"]
@@ -83,8 +84,14 @@ def scores(predictions: DataFrame) -> tuple[float, float]:
 
 def train(spark: SparkSession, data_dir: str, model_path: str | None, use_yesterday: bool
           ) -> tuple[DataFrame, str]:
-    """Fit on the training side of the split, save to ``model_path`` (a fresh shared
-    folder when not given) and score the validation side; returns (scores, path)."""
+    """Fit on the training side of the split, save to ``model_path`` and score the
+    validation side; returns (scores, path).
+
+    Without ``model_path`` the model is kept with the catalog's tables, where the jobs that
+    need a model find it.
+    """
+    name = "tmax" if use_yesterday else "tmax_no_yesterday"
+    source = source_state(spark, table_path(data_dir, "tmax_readings"))
     readings = load_readings(spark, data_dir)
     rows = with_yesterday(readings) if use_yesterday else readings
     # Fitting, scoring and counting all read the feature rows: build them once and keep
@@ -93,9 +100,10 @@ def train(spark: SparkSession, data_dir: str, model_path: str | None, use_yester
         .persist(StorageLevel.MEMORY_AND_DISK)
     features = FEATURES if use_yesterday else FEATURES_NO_YESTERDAY
     model = fit_tmax_model(rows.where("_train"), features)
-    path = output_path(spark, model_path,
-                       "tmax_model" if use_yesterday else "tmax_model_no_yesterday")
+    path = model_folder(spark, model_path, name)
     save_model(model, path)
+    if model_path is None:
+        remember_model(spark, name, path, source)
     validation = ~F.col("_train")
     summary = model.transform(rows).agg(
         *score_columns(where=validation),
@@ -121,10 +129,13 @@ def tmax_train_no_yesterday(spark: SparkSession, data_dir: str, model_path: str
 
 
 def _trained_model(spark: SparkSession, data_dir: str, model_path: str | None) -> PipelineModel:
-    """The saved model at ``model_path``; trained and saved first when not given."""
+    """The saved model at ``model_path``, by default the one last trained on these readings.
+
+    It is trained first when there is none, or when the files of the readings have changed.
+    """
     if model_path is None:
-        model_path = train(spark, data_dir, None, use_yesterday=True)[1]
-    return load_model(model_path)
+        model_path = remembered_model(spark, "tmax", source_state(spark, table_path(data_dir, "tmax_readings")))
+    return load_model(model_path or train(spark, data_dir, None, use_yesterday=True)[1])
 
 
 def next_day_rows(readings: DataFrame) -> DataFrame:

@@ -117,3 +117,25 @@ def test_decision_map_can_reuse_a_saved_model(spark, sf001, tmp_path):
     assert len(rows) == 64 and {(r.grid_a, r.grid_b) for r in rows} == \
         {(i, j) for i in range(8) for j in range(8)}
     assert all(0 <= r.R <= 255 and 0 <= r.G <= 255 and 0 <= r.B <= 255 for r in rows)
+
+
+def test_a_model_is_trained_again_only_for_changed_readings(spark, tmp_path, monkeypatch):
+    trained = []
+    fit = temperatures.fit_tmax_model
+    monkeypatch.setattr(temperatures, "fit_tmax_model", lambda *args: trained.append(1) or fit(*args))
+    data = str(tmp_path)
+    day = datetime.date(2020, 1, 1)
+
+    def readings(warmer):
+        write_table(spark, data, "tmax_readings", [
+            (s, day + datetime.timedelta(days=k), 1.0, 2.0, 3.0, float(k % 7 + warmer)) for s in "ab" for k in range(40)])
+
+    readings(0)
+    first = temperatures.tmax_predict(spark, data).collect()
+    assert len(first) == 2 and all(0 <= r.prediction <= 6 for r in first)
+    assert temperatures.tmax_predict(spark, data).collect() == first
+    assert temperatures.tmax_feature_importance(spark, data).count() == 5
+    assert len(trained) == 1
+    readings(100)
+    assert all(r.prediction >= 100 for r in temperatures.tmax_predict(spark, data).collect())
+    assert len(trained) == 2
