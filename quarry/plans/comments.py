@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.functions.text import word_tokens
-from quarry.operators.graph import breadth_first, edge_part_count, store_edges
 from quarry.operators.relational import (latest_by_key, route_label, rows_missing_from, top_n_ties,
                                          top_ties)
+from quarry.operators.trees import depths
 from quarry.sources import keyed, sinks
 from quarry.sources.paths import fresh_path, output_path, staged
 from quarry.sources.tables import read_table, spread
@@ -261,25 +261,16 @@ def rebalance_comments(spark: SparkSession, data_dir: str, n: int = 32,
 def reply_depths(spark: SparkSession, comments: DataFrame, work: str) -> DataFrame:
     """(id, depth) for every distinct id: 1 under a thread, 1 + parent's depth below.
 
-    Breadth-first search downward from the top-level comments; an id with several
-    parent links gets its smallest depth, and ids never reached (missing parents, loops,
-    other prefixes) get NULL.
+    An id with several parent links gets its smallest depth, and ids that no chain connects to
+    a thread (missing parents, loops, other prefixes) get NULL.
     """
-    pairs = comments.select("id", "parent_id").distinct()
-    pairs_path = f"{work}/pairs"
-    pairs.write.parquet(pairs_path)
-    pairs = spark.read.parquet(pairs_path)
-    roots = (pairs.where(F.col("parent_id").startswith("t3_"))
-             .select(F.col("id").alias("node"), F.lit(None).cast("string").alias("parent")))
-    parts = edge_part_count(spark)
-    links = store_edges(
-        pairs.where(F.col("parent_id").startswith("t1_"))
-        .select(F.substring("parent_id", 4, 1 << 30).alias("source"), F.col("id").alias("node")),
-        f"{work}/links", parts, roots)
-    levels = breadth_first(spark, links, roots, f"{work}/levels", start=1, edge_parts=parts)
-    ids = pairs.select("id").distinct()
-    return ids.join(levels.select(F.col("node").alias("id"), F.col("distance").alias("depth")),
-                    "id", "left")
+    comments.select("id", "parent_id").distinct().write.parquet(f"{work}/pairs")
+    pairs = spark.read.parquet(f"{work}/pairs")
+    parent = F.when(F.col("parent_id").startswith("t1_"), F.substring("parent_id", 4, 1 << 30))
+    links = pairs.where(F.col("parent_id").startswith("t1_") | F.col("parent_id").startswith("t3_")).select(
+        F.col("id").alias("node"), parent.alias("parent")).distinct()
+    found = depths(links, work).select(F.col("node").alias("id"), F.col("depth").cast("int").alias("depth"))
+    return pairs.select("id").distinct().join(found, "id", "left")
 
 
 def comment_reply_depth(spark: SparkSession, data_dir: str, work: str | None = None
@@ -296,9 +287,9 @@ def comment_depth_profile(spark: SparkSession, data_dir: str, work: str | None =
     Sizes discussion trees: how many comments sit at each level below the threads.
     """
     comments = load_comments(spark, data_dir)
-    depths = reply_depths(spark, comments, output_path(spark, work, "comment_depth_profile"))
+    found = reply_depths(spark, comments, output_path(spark, work, "comment_depth_profile"))
     forum_ids = comments.select("subreddit", "id").distinct()
-    return (forum_ids.join(depths, "id")
+    return (forum_ids.join(found, "id")
             .groupBy("subreddit", "depth").agg(F.count(F.lit(1)).alias("comments")))
 
 
