@@ -1,8 +1,11 @@
 """Exact nearest neighbours in space, by a join over grid cells.
 
 Space is cut into cubes of several sizes.  A query point looks at the smallest size whose
-cube around it holds enough points: these lie within the cube's diagonal, so nothing farther
-away than that can be among the nearest, and only cubes within that distance are joined.
+cube around it holds enough points.  Nothing farther away than the last one needed of these can
+be among the nearest, so only cubes within that distance are joined.
+
+A row has many cubes, so tables of them are far larger than the files they come from.  They are
+joined by sorting, as Spark would judge them by the files and collect them on the driver.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.paths import staged
+from quarry.sources.tables import spread
 
 # Distances this close to each other count as equal.
 TIE = 1e-9
@@ -37,28 +41,33 @@ def nearest_points(queries: DataFrame, points: DataFrame, axes: list[str], k: in
     side = F.explode(F.array(*map(F.lit, sides))).alias("_side")
     cube = ["_side", *[f"_{a}" for a in axes]]
     near = F.struct(*[c for c in points.columns if c not in (*axes, "weight")])
-    placed = points.select(*[F.col(a).alias(f"_p{a}") for a in axes], *axes, "weight",
-                           near.alias("near"), side).select(
-        "*", *_cell(axes, F.col("_side"), reach)).drop(*axes)
+    placed = spread(points).select(*[F.col(a).alias(f"_p{a}") for a in axes], *axes, "weight",
+                                   near.alias("near"), side).select(
+        "*", *_cell(axes, F.col("_side"), reach)).drop(*axes).hint("merge")
     full = placed.groupBy(*cube).agg(F.sum("weight").alias("_held")).where(
         (F.col("_held") >= k) | (F.col("_side") == sides[-1])).select(*cube)
     names = queries.columns
-    sized = queries.select("*", side).select("*", *_cell(axes, F.col("_side"), reach)).join(
-        full, cube).groupBy(*names).agg(F.min("_side").alias("_side"))
+    sized = spread(queries).select("*", side).select("*", *_cell(axes, F.col("_side"), reach)).join(
+        full.hint("merge"), cube).groupBy(*names).agg(F.min("_side").alias("_side"))
+    sized = spread(staged(sized, "nearest_sizes")).select("*", *_cell(axes, F.col("_side"), reach))
+    distance = F.sqrt(sum((F.pow(F.col(a) - F.col(f"_p{a}"), 2) for a in axes), F.lit(0.0)))
+    place = Window.partitionBy(*names)
+    so_far = F.sum("weight").over(place.orderBy("distance"))
+    # The k-th point of the own cube; a cube that holds fewer has all points.
+    enough = F.min(F.when(F.col("_so_far") >= k, F.col("distance")))
+    inside = sized.join(placed, cube).select(*names, "_side", "weight", distance.alias("distance"))
+    around = spread(staged(inside.withColumn("_so_far", so_far).groupBy(*names, "_side").agg(
+        F.coalesce(enough, F.col("_side") * math.sqrt(len(axes))).alias("_within")), "nearest_reach")).select(
+        "*", *_cell(axes, F.col("_side"), reach))
     # A diagonal is shorter than two sides, so two cubes on each side are enough.
-    around = staged(sized, "nearest_sizes").select("*", *_cell(axes, F.col("_side"), reach))
     away = F.lit(0.0)
     for a in axes:
         around = around.withColumn(f"_{a}", F.explode(F.sequence(F.col(f"_{a}") - 2, F.col(f"_{a}") + 2)))
         low = F.col(f"_{a}") * F.col("_side") - reach
         away += F.pow(F.greatest(low - F.col(a), F.col(a) - low - F.col("_side"), F.lit(0.0)), 2)
-    diagonal = F.col("_side") * math.sqrt(len(axes)) + 2 * TIE
-    distance = F.sqrt(sum((F.pow(F.col(a) - F.col(f"_p{a}"), 2) for a in axes), F.lit(0.0)))
-    found = around.where(F.sqrt(away) <= diagonal).join(placed, cube).withColumn(
-        "distance", distance).where(F.col("distance") <= diagonal)
-    place = Window.partitionBy(*names)
-    so_far = F.sum("weight").over(place.orderBy("distance"))
-    last = F.min(F.when(F.col("_so_far") >= k, F.col("distance"))).over(place)
-    return found.withColumn("_so_far", so_far).withColumn("_last", last).where(
+    within = F.col("_within") + 2 * TIE
+    found = around.where(F.sqrt(away) <= within).join(placed, cube).withColumn(
+        "distance", distance).where(F.col("distance") <= within)
+    return found.withColumn("_so_far", so_far).withColumn("_last", enough.over(place)).where(
         F.col("_last").isNull() | (F.col("distance") <= F.col("_last") + TIE)).select(
         *names, "near", "distance")

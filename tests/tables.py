@@ -22,3 +22,8 @@ def comment_row(id, subreddit, score, author="a", body="", parent_id="t3_x", lin
                 retrieved_on=1451700000, ups=None, created_utc="1451606400"):
     return (id, False, author, body, 0, created_utc, 0, "false", 0, link_id, "t1_" + id,
             parent_id, retrieved_on, score, False, subreddit, "t5_s", ups, 1)
+
+
+def plan_of(df) -> str:
+    """How Spark means to run ``df``, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

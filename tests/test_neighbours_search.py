@@ -8,7 +8,7 @@ import pytest
 
 from quarry.operators.nearest import nearest_points
 from quarry.plans import colours, forums, search
-from tests.tables import comment_row, write_table
+from tests.tables import comment_row, plan_of, write_table
 
 
 def test_neighbours_equal_all_pairs(spark):
@@ -36,6 +36,12 @@ def test_neighbours_equal_all_pairs(spark):
         assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_cubes_are_not_collected_on_the_driver(spark):
+    points = spark.range(50).selectExpr("id p", "double(id) x", "1L weight")
+    plan = plan_of(nearest_points(points.select("x"), points, ["x"], 3, 0.5, 64.0))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_colours_find_their_own_samples_and_ties(spark, tmp_path):
     rows = [(1, 0, 0, 0, "black", "1"), (2, 0, 0, 0, "ink", None), (2, 0, 0, 0, "ink", None),
             (3, 0, 0, 1, "night", "1"), (4, 255, 255, 255, None, "1")]
