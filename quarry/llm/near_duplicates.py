@@ -111,8 +111,10 @@ def close_fingerprints(bits: DataFrame, max_distance: int = 4, blocks: int = 7,
     keyed = bits.select("bits", F.posexplode(F.array(
         *[F.col("bits").bitwiseAND(F.lit(m)) for m in masks])).alias("choice", "block"))
     # Counted in every task first and then joined, so no task holds all of a crowded block.
+    # A fingerprint has many blocks.  Spark judges their tables by the small files behind them
+    # and would collect them on the driver, so they are joined by sorting.
     under = keyed.groupBy("choice", "block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = staged(keyed.join(under, ["choice", "block"]), "fingerprint_blocks")
+    shared = staged(keyed.join(under.hint("merge"), ["choice", "block"]), "fingerprint_blocks")
     few = shared.where(F.col("n") <= crowd)
     a, b = few.alias("a"), few.alias("b")
     pairs = a.join(b, F.expr(
