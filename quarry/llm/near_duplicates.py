@@ -117,7 +117,7 @@ def close_fingerprints(bits: DataFrame, max_distance: int = 4, blocks: int = 7,
     shared = staged(keyed.join(under.hint("merge"), ["choice", "block"]), "fingerprint_blocks")
     few = shared.where(F.col("n") <= crowd)
     a, b = few.alias("a"), few.alias("b")
-    pairs = a.join(b, F.expr(
+    pairs = a.join(b.hint("merge"), F.expr(
         "a.choice = b.choice AND a.block = b.block AND a.bits < b.bits "
         f"AND bit_count(a.bits ^ b.bits) <= {int(max_distance)}")).select(
         F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from quarry.llm.near_duplicates import (block_masks, close_fingerprints, keep_one_per_group,
                                         near_duplicates, simhash)
 from quarry.operators.graph import connected_components
+from tests.tables import plan_of
 
 
 def _components(bits, distance):
@@ -64,3 +65,9 @@ def test_groups_and_survivors(spark, prose):
     assert groups == {7: 3, 3: 3, 5: 3, 9: 9, 11: 11, 12: 11}
     kept = keep_one_per_group(docs.union(docs))
     assert sorted(r.doc_id for r in kept.select(F.col("doc_id")).collect()) == [3, 9, 11]
+
+
+def test_blocks_are_not_collected_on_the_driver(spark):
+    bits = spark.range(100).select(F.xxhash64("id").alias("bits"))
+    plan = plan_of(close_fingerprints(bits))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
