@@ -175,7 +175,8 @@ def nearest_colours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     colours = samples.select("R", "G", "B").distinct().select("*", *lab)
     pairs = nearest_points(colours, known, axes, k, smallest=0.5, reach=256.0)
     near = pairs.select(*[F.col(c).alias(f"of_{c}") for c in "RGB"], "near.*", "distance")
-    return near.join(named, ["R", "G", "B"]).select(
+    # Joined by sorting: a small file of samples can be a large table on the driver.
+    return near.join(named.hint("merge"), ["R", "G", "B"]).select(
         *[F.col(f"of_{c}").alias(c) for c in "RGB"], "sample_id", "word", "distance")
 
 

@@ -46,7 +46,9 @@ def test_colours_find_their_own_samples_and_ties(spark, tmp_path):
     rows = [(1, 0, 0, 0, "black", "1"), (2, 0, 0, 0, "ink", None), (2, 0, 0, 0, "ink", None),
             (3, 0, 0, 1, "night", "1"), (4, 255, 255, 255, None, "1")]
     write_table(spark, str(tmp_path), "colour_samples", rows)
-    found = colours.nearest_colours(spark, str(tmp_path), 1).collect()
+    near = colours.nearest_colours(spark, str(tmp_path), 1)
+    assert "Broadcast" not in plan_of(near)
+    found = near.collect()
     assert sorted((r.R, r.B, r.sample_id, r.word) for r in found) == [
         (0, 0, 1, "black"), (0, 0, 2, "ink"), (0, 1, 3, "night"), (255, 255, 3, "night")]
     assert all(r.distance == 0 for r in found if r.R == 0)
