@@ -8,8 +8,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
-from quarry.plans import breaks
+from quarry.plans import baskets, breaks
 from quarry.plans.baskets import frequent_sets
 
 
@@ -75,3 +76,12 @@ def test_example_and_empty_baskets(spark):
 
     assert sets("abc", "ab", "a", "c") == [(["a", "b"], 2, 1.3333)]
     assert sets() == []
+
+
+def test_search_has_more_parts_for_more_baskets(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(baskets, "PART_BASKETS", 10)
+    monkeypatch.setattr(baskets, "FPGrowth", lambda **options: made.append(options) or FPGrowth(**options))
+    rows = spark.range(400).selectExpr("array('a', 'b') part_names").coalesce(1)
+    assert [(r.parts, r.orders) for r in frequent_sets(rows, 10).collect()] == [(["a", "b"], 400)]
+    assert made[0]["numPartitions"] >= 40
