@@ -54,7 +54,8 @@ def token_counts(docs: DataFrame, text: str = "text", tokenizer: str | None = No
     def count(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.count(t) + 1 for t in texts], dtype="int64")
 
-    return count(F.coalesce(F.col(text), F.lit("")))
+    # Spark would count a deterministic column once for each filter on it and once more for its value.
+    return count.asNondeterministic()(F.coalesce(F.col(text), F.lit("")))
 
 
 def pack(docs: DataFrame, n_tokens, doc_id: str = "doc_id", longest: int = 4096,
