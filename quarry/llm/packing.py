@@ -28,15 +28,17 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
     n = len(lengths)
     rows = np.concatenate([[0], np.cumsum(counts)]).astype(float)
     tokens = np.concatenate([[0], np.cumsum(counts * lengths)]).astype(float)
-    # cost[i, j]: padding when lengths i..j share a bucket.
-    cost = lengths[None, :] * (rows[None, 1:] - rows[:-1, None]) - (tokens[None, 1:] - tokens[:-1, None])
-    cost[np.tril_indices(n, -1)] = np.inf
-    least, choices = cost[0], []
+    # least[j]: padding of lengths 0..j.  Only one column of costs is held at a time.
+    least, choices = lengths * rows[1:] - tokens[1:], []
     for _ in range(min(buckets, n) - 1):
-        through = np.concatenate([[0.0], least[:-1]])[:, None] + cost
-        through[0] = cost[0]
-        choices.append(through.argmin(0))
-        least = through.min(0)
+        before, least = np.concatenate([[0.0], least[:-1]]), np.empty(n)
+        choice = np.empty(n, np.int64)
+        for j in range(n):
+            # The last bucket holds lengths i..j.
+            through = before[:j + 1] + (lengths[j] * (rows[j + 1] - rows[:j + 1]) - (tokens[j + 1] - tokens[:j + 1]))
+            choice[j] = through.argmin()
+            least[j] = through[choice[j]]
+        choices.append(choice)
     ends, at = [], n - 1
     for choice in reversed(choices):
         ends.append(int(lengths[at]))
