@@ -2,22 +2,26 @@
 
 A logistic regression over single words and word pairs tells licence families and ``other``
 text apart, one stretch of a paragraph at a time.  It is trained from short notices of each
-family, whole and damaged, and from paragraphs of the corpus itself.  How sure it must be is
-calibrated on corpus paragraphs it was not trained on.  A prediction only counts when the
+family, whole and damaged, and from the whole text of one half of the corpus.  How sure it must
+be is calibrated on the whole text of the other half.  A prediction only counts when the
 stretch also shares enough word pairs with a known notice of the same family.  Notices that
 name no known licence are reported as ``unknown``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.documents import read_documents, text_bytes
+from quarry.sources.paths import staged
 
 OTHER, UNKNOWN = "other", "unknown"
 STRETCH = 24
@@ -114,6 +118,26 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_SPACED).replace(b"\n", b" \x01 ").split()
 
 
+def class_scores(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Score of each class for stretches with ``sizes`` features each; the last weights are biases."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.stack([np.bincount(owner, column[features], len(sizes)) + column[-1]
+                     for column in np.ascontiguousarray(weights.T)], 1)
+
+
+def slopes(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray, label: np.ndarray | int,
+           weight: np.ndarray | float) -> np.ndarray:
+    """Slopes of the stretches' weighted cross-entropy by each of the ``weights``."""
+    p = class_scores(weights, features, sizes)
+    p = np.exp(p - p.max(1, keepdims=True))
+    p /= p.sum(1, keepdims=True)
+    p[np.arange(len(p)), label] -= 1
+    p *= np.reshape(weight, (-1, 1))
+    found = np.stack([np.bincount(features, np.repeat(column, sizes), len(weights)) for column in p.T], 1).astype(float)
+    found[-1] = p.sum(0)
+    return found
+
+
 class LicenceModel:
     """Weights per word and word pair of the notices' vocabulary; other words weigh nothing."""
 
@@ -132,9 +156,7 @@ class LicenceModel:
         # Pairs that only one family's notices have tell where its notice stands.
         owners = [{f for f, t in self.templates if k in t} for k in range(len(known) + 1)]
         self.own_pairs = np.array([[o == {f} for f in range(len(self.families))] for o in owners])
-        self.words = np.zeros((size, len(self.families)))
-        self.pair_weights = np.zeros((len(known) + 1, len(self.families)))
-        self.bias = np.zeros(len(self.families))
+        self._use(np.zeros((size + len(known) + 2, len(self.families))))
 
         examples = []
         for family, ws in notices:
@@ -144,12 +166,22 @@ class LicenceModel:
                 examples.append((self.families.index(family), self.numbers(part)))
         other = [self.numbers(words_of(p)[:STRETCH]) for p in paragraphs]
         other = [n for n in other if self.likeness(n) < 0.5]  # notices stay out of ``other``
-        examples += [(0, n) for n in other[::2]]
         examples += [(0, self.numbers(words_of(p.encode()))) for p in PLAIN for _ in range(10)]
-        self._fit(examples)
+        self._fit([*examples, *((0, n) for n in other[::2])], 200)
+        self.examples = examples
         # A stretch must beat what 1 in 10,000 unseen other stretches reach, and even odds.
         unseen = [self.odds(n).max() for n in other[1::2]]
-        self.threshold = max(0.0, float(np.quantile(unseen, 0.9999)) if unseen else 0.0)
+        self.set_threshold(float(np.quantile(unseen, 0.9999)) if unseen else 0.0)
+
+    def _use(self, weights: np.ndarray) -> None:
+        """Take ``weights`` of all words, then of all pairs, then the biases."""
+        size = len(self.ids)
+        self.weights = weights
+        self.words, self.pair_weights, self.bias = weights[:size], weights[size:-1], weights[-1]
+
+    def set_threshold(self, threshold: float) -> None:
+        """Count only notices whose log-odds are above ``threshold``, and above even odds."""
+        self.threshold = max(0.0, threshold)
         gain_words = self.words[:, 1:].max(1) - self.words[:, 0]
         gain_pairs = self.pair_weights[:, 1:].max(1) - self.pair_weights[:, 0]
         self.gain_words, self.gain_pairs = np.maximum(gain_words, 0), np.maximum(gain_pairs, 0)
@@ -173,26 +205,79 @@ class LicenceModel:
         return max((len(own & t) / max(min(2, len(t)), min(least, len(t))) for f, t in self.templates
                     if family in (None, f) and (not telling or telling & t)), default=0.0)
 
-    def _fit(self, examples: list[tuple[int, np.ndarray]], steps: int = 200, rate: float = 0.5) -> None:
-        owner = np.repeat(np.arange(len(examples)), [len(n) for _, n in examples])
-        flat = np.concatenate([n for _, n in examples])
-        pair = np.concatenate([np.append(self.pairs[n[:-1], n[1:]], 0) if len(n) else n
-                               for _, n in examples])
+    def features(self, numbers: np.ndarray) -> np.ndarray:
+        """Rows of ``weights`` for the words and word pairs of a stretch that weigh something."""
+        pairs = self.pairs[numbers[:-1], numbers[1:]]
+        return np.concatenate([numbers[numbers > 0], pairs[pairs > 0] + len(self.ids)])
+
+    def _fit(self, examples: list[tuple[int, np.ndarray]], steps: int, more=None, rate: float = 0.5) -> None:
+        """Descend along the slopes of ``examples``, in which all classes weigh the same.
+
+        ``more(weights)`` gives the mean slopes of further other text, which then weighs nine
+        times the other text among the examples.
+        """
+        found = [self.features(n) for _, n in examples]
+        features, sizes = np.concatenate(found), np.array([len(f) for f in found])
         label = np.array([y for y, _ in examples])
-        weight = 1 / np.bincount(label, minlength=len(self.families))[label] / len(self.families)
+        classes = len(self.families)
+        weight = 1 / np.bincount(label, minlength=classes)[label] / classes
+        if more:
+            weight[label == 0] /= 10
+        weights = self.weights.copy()
         for _ in range(steps):
-            logits = np.tile(self.bias, (len(examples), 1))
-            np.add.at(logits, owner, self.words[flat] + self.pair_weights[pair])
-            p = np.exp(logits - logits.max(1, keepdims=True))
-            p /= p.sum(1, keepdims=True)
-            p[np.arange(len(label)), label] -= 1
-            p *= weight[:, None]
-            for table, at in ((self.words, flat), (self.pair_weights, pair)):
-                slope = np.zeros_like(table)
-                np.add.at(slope, at, p[owner])
-                table -= rate * (slope + 1e-4 * table)
-                table[0] = 0
-            self.bias -= rate * p.sum(0)
+            slope = slopes(weights, features, sizes, label, weight)
+            if more:
+                slope += 0.9 / classes * more(weights)
+            slope[:-1] += 1e-4 * weights[:-1]
+            weights -= rate * slope
+        self._use(weights)
+
+    def learn(self, more, steps: int = 10) -> None:
+        """Go on learning with further other text; see ``_fit`` for ``more``."""
+        self._fit(self.examples, steps, more)
+
+    def other_stretches(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Features of the stretches of whole ``text``, end to end, and how many each has.
+
+        Stretches that a notice reaches into are left out.
+        """
+        numbers = self.numbers(words := words_of(text))
+        ends = np.append(np.flatnonzero(np.fromiter(map(BREAK.__eq__, words), bool, len(words))), len(words))
+        starts = np.append(0, ends[:-1] + 1)
+        # Stretches overlap by half: a notice cut by the end of one is in the middle of the next.
+        many = -(-(ends - starts) // (STRETCH // 2))
+        place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        start = np.repeat(starts, many) + place * (STRETCH // 2)
+        end = np.minimum(start + STRETCH, np.repeat(ends, many))
+        pairs = self.pairs[numbers[:-1], numbers[1:]]
+
+        at = np.flatnonzero(pairs)
+        owner = np.searchsorted(start, at, "right") - 1
+        again = place[owner] > 0
+        at, owner = np.append(at, at[again]), np.append(owner, owner[again] - 1)
+        inside = at + 2 <= end[owner]
+        kinds = len(self.own_pairs)
+        owner, pair = np.divmod(np.unique(owner[inside] * kinds + pairs[at[inside]]), kinds)
+        noted = np.zeros(len(start) + 2, bool)
+        if len(owner):
+            some, first = np.unique(owner, return_index=True)
+            shared = np.array([[k in t for _, t in self.templates] for k in range(kinds)], np.int16)[pair]
+            sizes = np.array([len(t) for _, t in self.templates])
+            least = np.clip(end[some] - start[some] - 1, 1, STRETCH - 1)[:, None]
+            needed = np.maximum(np.minimum(2, sizes), np.minimum(least, sizes))
+            noted[some + 1] = (2 * np.add.reduceat(shared, first) >= needed).any(1)
+        inner = np.concatenate([place > 0, [False]])[:len(start) + 1]
+        near = noted[1:-1] | (noted[:-2] & inner[:-1]) | (noted[2:] & inner[1:])
+
+        # Every other stretch covers each word once.
+        apart = np.flatnonzero(place % 2 == 0)
+        at, paired = np.flatnonzero(numbers), np.flatnonzero(pairs)
+        owner = np.searchsorted(start[apart], np.append(at, paired), "right") - 1
+        feature = np.append(numbers[at], pairs[paired] + len(self.ids))
+        kept = ~near[apart]
+        inside = np.append(np.ones(len(at), bool), paired + 2 <= end[apart][owner[len(at):]]) & kept[owner]
+        owner, feature = np.divmod(np.sort(owner[inside] * len(self.weights) + feature[inside]), len(self.weights))
+        return feature, np.bincount(owner, minlength=len(apart))[kept]
 
     def odds(self, numbers: np.ndarray) -> np.ndarray:
         """Log-odds of each licence family against other text."""
@@ -247,15 +332,74 @@ class LicenceModel:
 
 
 def train_licence_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                        documents: int = 2000) -> LicenceModel:
-    """Fit the classifier; ``other`` text comes from one paragraph each of at most
-    ``documents`` documents, chosen by a hash of the id."""
+                        start_documents: int = 2000) -> LicenceModel:
+    """Fit the classifier to notices and to all text of ``docs``.
+
+    One half of the documents, by a hash of the id, is other text to learn from.  One paragraph
+    each of at most ``start_documents`` of them gives the weights their start; then every step
+    goes through the whole half.  The threshold comes from all stretches of the other half: at
+    most 1 in 10,000 may be above it.
+    """
     order = F.xxhash64(F.col(doc_id), F.lit("paragraph"))
-    lines = F.filter(F.split(F.col(text), "\n"), lambda x: F.length(x) > 0)
-    sample = docs.where(F.length(text) > 0).select(order.alias("_order"), F.substring(F.get(
-        lines, F.pmod(order, F.size(lines)).cast("int")), 1, 400).alias("line"))
-    picked = sample.orderBy("_order", "line").limit(documents).collect()
-    return LicenceModel([r.line.encode() for r in picked if r.line])
+    halves = docs.select(order.alias("_order"), (F.pmod(F.xxhash64(F.col(doc_id), F.lit("half")), F.lit(2)) == 0)
+                         .alias("learned"), F.col(text).alias("text")).where(F.length("text") > 0)
+    lines = F.filter(F.split("text", "\n"), lambda x: F.length(x) > 0)
+    sample = halves.where("learned").select("_order", F.substring(F.get(
+        lines, F.pmod("_order", F.size(lines)).cast("int")), 1, 400).alias("line"))
+    picked = sample.orderBy("_order", "line").limit(start_documents).collect()
+    model = LicenceModel([r.line.encode() for r in picked if r.line])
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch[at:at + 500]
+                for half in (False, True):
+                    texts = part.filter(part["learned"] if half else pc.invert(part["learned"]))["text"]
+                    features, sizes = shared.value.other_stretches(b"\n".join(texts.to_pylist()))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sizes), half)), pa.ListArray.from_arrays(
+                        np.append(0, np.cumsum(sizes)).astype(np.int32), features.astype(np.int32))],
+                        ["learned", "features"])
+
+    # Stretches with the same features count as often as they occur.
+    other = staged(halves.select("learned", text_bytes().alias("text")).mapInArrow(
+        stretches, "learned boolean, features array<int>").groupBy("learned", "features").agg(
+        F.count(F.lit(1)).alias("n")), "other_text")
+    numbers = {r.learned: r.n for r in other.groupBy("learned").agg(F.sum("n").alias("n")).collect()}
+
+    def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return batch["features"].flatten().to_numpy(), batch["features"].value_lengths().to_numpy()
+
+    def more(weights: np.ndarray) -> np.ndarray:
+        def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(slopes(weights, *flat(batch), 0, batch["n"].to_numpy()) for batch in batches)
+            if np.ndim(total):
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())],
+                                                 ["cell", "value"])
+
+        summed = other.where("learned").select("features", "n").mapInArrow(
+            cells, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+        slope = np.zeros(weights.size)
+        slope[summed["cell"].to_numpy()] = summed["value"].to_numpy()
+        return slope.reshape(weights.shape) / numbers[True]
+
+    if numbers.get(True):
+        model.learn(more)
+    weights = model.weights
+
+    def odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = class_scores(weights, *flat(batch))
+            likely = scores[:, 1:].max(1) - scores[:, 0]
+            some = likely > 0  # lower ones cannot be the threshold
+            yield pa.RecordBatch.from_arrays([pa.array(likely[some]), pa.array(batch["n"].to_numpy()[some])], ["odds", "n"])
+
+    allowed = (numbers.get(False) or 0) // 10_000
+    highest = other.where("NOT learned").select("features", "n").mapInArrow(odds, "odds double, n long").orderBy(
+        F.desc("odds")).limit(allowed + 1).collect()
+    above = np.cumsum([r.n for r in highest]) > allowed
+    model.set_threshold(highest[int(above.argmax())].odds if above.any() else 0.0)
+    return model
 
 
 def licence_notices(spark: SparkSession, model: LicenceModel, text: str = "text") -> Column:
