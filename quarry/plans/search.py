@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import word_tokens
@@ -25,6 +25,23 @@ DEFAULT_INDEX = "comments.search"
 LOOKUPS = 1000
 
 
+def word_counts(text: Column) -> Column:
+    """Array of (word, times) for the different words of ``text``.
+
+    Equal words are neighbours once sorted, so each text is counted by itself and no task has
+    to hold the words of many.
+    """
+    def runs(words: Column) -> Column:
+        bounds = F.filter(F.sequence(F.lit(0), F.size(words)), lambda k: (k == 0) | (k == F.size(words)) | (
+            F.get(words, k) != F.get(words, k - 1)))
+        return F.flatten(F.transform(F.array(bounds), lambda b: F.zip_with(
+            F.slice(b, 1, F.size(b) - 1), F.slice(b, 2, F.size(b) - 1), lambda start, end: F.struct(
+                F.get(words, start).alias("word"), (end - start).cast("long").alias("times")))))
+
+    # What a lambda is given is computed once, however often it is used.
+    return F.flatten(F.transform(F.array(F.array_sort(word_tokens(text))), runs))
+
+
 def index_comments(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> None:
     """Store the word index of all comments as tables whose names start with ``index``.
 
@@ -35,8 +52,8 @@ def index_comments(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDE
         "id", F.xxhash64("body").alias("version"), "body", F.size(word_tokens(F.col("body"))).alias("length"))
     texts = keyed.replace_keyed_table(texts, f"{index}_texts", ["id"],
                                       keyed.table_folder(spark, f"{index}_texts"))
-    words = texts.select("id", "version", "length", F.explode(word_tokens(F.col("body"))).alias("word")).groupBy(
-        "word", "id", "version", "length").agg(F.count("*").alias("times"))
+    words = texts.select("id", "version", "length", F.explode(word_counts(F.col("body"))).alias("found")).select(
+        "found.word", "id", "version", "length", "found.times")
     keyed.replace_keyed_table(words, f"{index}_words", ["word", "id"],
                               keyed.table_folder(spark, f"{index}_words"))
     totals = texts.agg(F.count("*").alias("comments"), F.avg("length").alias("mean_length"))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.nearest import nearest_points
 from quarry.plans import colours, forums, search
@@ -121,6 +122,14 @@ def test_search_scores_and_follows_new_comments(spark, tmp_path):
     assert [(r.id, r.score) for r in found] == [(i, scores(["lol"], [("b2", "lol lol lol")])[i]) for i in ("b", "b2")]
 
 
+def test_words_are_counted_text_by_text(spark):
+    texts = ["b a, B c a b", "", "one", "!?", "a a a", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").select(
+        "k", search.word_counts(F.col("text")).alias("found")).collect()
+    assert {r.k: {w.word: w.times for w in r.found or []} for r in rows} == {
+        k: Counter((t or "").lower().replace(",", "").replace("!?", "").split()) for k, t in enumerate(texts)}
+
+
 def test_search_without_comments(spark, tmp_path):
     write_table(spark, str(tmp_path), "comment_dump", [])
     assert search.comment_search(spark, str(tmp_path), index="found.none").collect() == []
