@@ -9,7 +9,8 @@ logarithm of their length.
 What remains is searched: every node takes the smallest node that reaches it as its colour, and
 those that reach that node back within the colour are its group.  These searches take as many
 rounds as the longest shortest path of the remaining graph.  Every round is written to shared
-storage, so plans stay short and a lost executor costs one round.
+storage, so plans stay short and a lost executor costs one round.  Tables are joined by sorting:
+their files are so small that Spark would otherwise collect them on the driver in every round.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from quarry.sources.paths import staged
 def _without(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges that touch none of ``nodes``."""
     for end in ("source", "target"):
-        edges = edges.join(nodes.select(F.col("node").alias(end)), end, "left_anti")
+        edges = edges.join(nodes.select(F.col("node").alias(end)).hint("merge"), end, "left_anti")
     return edges.select("source", "target")
 
 
@@ -42,7 +43,7 @@ def _shrunk(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     ranks = chain.select(F.col("node").alias("other"), order.alias("rank"))
     first = chain
     for side in ("before", "after"):
-        first = first.join(ranks.select(F.col("other").alias(side), "rank"), side, "left").where(
+        first = first.join(ranks.select(F.col("other").alias(side), "rank").hint("merge"), side, "left").where(
             F.col("rank").isNull() | (order < F.col("rank"))).drop("rank")
     passed = staged(first.select("node", "before", "after"), "graph_passed")
     gone = nodes.where("ins = 0 OR outs = 0").select("node").unionByName(passed.select("node"))
@@ -57,9 +58,9 @@ def _spread(edges: DataFrame) -> DataFrame:
         edges.select(F.col("target").alias("node"))).distinct().withColumn("colour", F.col("node")), "colours")
     changed = colours
     while changed.take(1):
-        met = edges.join(changed, F.col("source") == F.col("node")).groupBy(
+        met = edges.join(changed.hint("merge"), F.col("source") == F.col("node")).groupBy(
             F.col("target").alias("node")).agg(F.min("colour").alias("found"))
-        following = staged(colours.join(met, "node", "left").select(
+        following = staged(colours.join(met.hint("merge"), "node", "left").select(
             "node", F.least("colour", "found").alias("colour"),
             (F.col("found") < F.col("colour")).alias("new")), "colours")
         colours, changed = following.select("node", "colour"), following.where("new").select("node", "colour")
@@ -70,10 +71,10 @@ def _reaching_back(edges: DataFrame, colours: DataFrame) -> DataFrame:
     """(node, colour) of the nodes from which their colour's node can be reached within it."""
     found = frontier = staged(colours.where("node = colour"), "groups")
     while frontier.take(1):
-        step = edges.join(frontier.withColumnRenamed("node", "target"), "target").select(
+        step = edges.join(frontier.withColumnRenamed("node", "target").hint("merge"), "target").select(
             F.col("source").alias("node"), "colour").distinct()
-        frontier = staged(step.join(colours, ["node", "colour"], "left_semi").join(
-            found.select("node"), "node", "left_anti"), "groups")
+        frontier = staged(step.join(colours.hint("merge"), ["node", "colour"], "left_semi").join(
+            found.select("node").hint("merge"), "node", "left_anti"), "groups")
         found = staged(found.unionByName(frontier), "groups_found")
     return found
 
@@ -97,13 +98,13 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
             # A cycle has one colour, so edges between colours are on none.
             ends = colours.select(F.col("node").alias("source"), F.col("colour").alias("_from")), colours.select(
                 F.col("node").alias("target"), F.col("colour").alias("_to"))
-            inside = left.join(ends[0], "source").join(ends[1], "target").where("_from = _to")
+            inside = left.join(ends[0].hint("merge"), "source").join(ends[1].hint("merge"), "target").where("_from = _to")
             left = staged(_without(inside, found), "graph_edges")
             size = left.count()
     for skipped in reversed(passed):
         known = skipped
         for side in ("before", "after"):
-            known = known.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}")),
+            known = known.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}")).hint("merge"),
                                side, "left").withColumn(f"_{side}", F.coalesce(f"_{side}", side))
         joined = known.where("_before = _after").select("node", F.col("_before").alias("component"))
         groups = staged(groups.unionByName(joined), "cycle_groups")

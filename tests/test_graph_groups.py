@@ -4,9 +4,11 @@ from itertools import combinations
 
 import pytest
 
+from quarry.operators import cycles
 from quarry.operators.cycles import cycle_groups
 from quarry.operators.graph import triangles
 from quarry.plans import graph
+from quarry.sources.paths import staged
 from tests.tables import write_table
 
 
@@ -76,3 +78,16 @@ def test_triangles_around_a_hub_equal_brute_force(spark):
                   for n, around in near.items())
     got = triangles(spark.createDataFrame(edges + edges[:9], "source long, target long")).collect()
     assert sorted(map(tuple, got)) == want
+
+
+def test_cycle_search_collects_no_table_for_a_join(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, name)
+
+    monkeypatch.setattr(cycles, "staged", noted)
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 2), (1, 4), (5, 1)]
+    cycle_groups(spark.createDataFrame(edges, "source long, target long"))
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
