@@ -152,7 +152,8 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """``docs`` with only the smallest doc_id of every near-duplicate group, once.
 
     Rows without a doc_id cannot be chosen or ruled out by it, so they stay.  Ids alone decide;
-    texts meet the ids that go in one join, and only those of repeated ids are compared.
+    texts meet the ids that go in one join, and only those of repeated ids are compared.  That
+    join sorts, so texts are moved once whatever their number, and no list of ids is collected.
     """
     ids = docs.where(F.col(doc_id).isNotNull())
     groups = staged(near_duplicates(ids, doc_id, text, **options).select(
@@ -161,8 +162,8 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     repeated = staged(groups.where("_first").groupBy(doc_id).count().where("count > 1").select(doc_id),
                       "repeated_ids")
     if not repeated.take(1):
-        return docs.join(gone, doc_id, "left_anti").select(docs.columns)
-    once = docs.join(gone.unionByName(repeated), doc_id, "left_anti").select(docs.columns)
+        return docs.join(gone.hint("merge"), doc_id, "left_anti").select(docs.columns)
+    once = docs.join(gone.unionByName(repeated).hint("merge"), doc_id, "left_anti").select(docs.columns)
     return once.unionByName(docs.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id]).select(docs.columns))
 
 

@@ -71,3 +71,11 @@ def test_blocks_are_not_collected_on_the_driver(spark):
     bits = spark.range(100).select(F.xxhash64("id").alias("bits"))
     plan = plan_of(close_fingerprints(bits))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_ids_that_go_are_not_collected_on_the_driver(spark, prose):
+    docs = spark.createDataFrame([(k, prose(30, k % 5)) for k in range(10)], "doc_id long, text string")
+    kept = keep_one_per_group(docs)
+    plan = plan_of(kept)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4]
