comment_search: count the words of each comment once while indexing

Symptom: building the word index read the comments several times and split every text into words four times.
Evidence: Spark samples the keys before it sorts rows by range, and for that it computed all words once more (31 s of task time for the sample, 35 s for the rows, 660,000 comments); sorting the search result read all stored comments twice, and the totals read them again.
Fix: words are counted after the comments are sorted, in the step that writes them, and stored with them; the word table is made from these counts, the totals are taken while writing, and the few comments found are stored before they are sorted.
Effect: at 1 GB of input CPU 1602 -> 941 s, shuffle 4.43 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.93 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7870 -> 3688 s, shuffle 26.90 -> 26.69 GB, spill 0.00 -> 0.00 GB, read 20.30 -> 11.57 GB, longest task 68 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1487 -> 1210 s, shuffle 4.43 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.93 GB, longest task 33 -> 49 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -1,7 +1,7 @@
 """Full-text search in comments, answered from a stored index of their words.
 
 The index is three tables: the words of each comment (sorted by word), the comments themselves
-(sorted by id) and one row of totals.  A search reads only the files that hold its words, and then
+with their words counted (sorted by id) and one row of totals.  A search reads only the files that hold its words, and then
 those that hold the comments found.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import word_tokens
@@ -48,15 +48,24 @@ def index_comments(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDE
     ``version`` tells apart comments with the same id and different texts.
     """
     source = keyed.source_state(spark, table_path(data_dir, "comment_dump"))
+    seen = Observation()
+
+    def counted(texts: DataFrame) -> DataFrame:
+        length = F.aggregate("words", F.lit(0).cast("long"), lambda n, found: n + found.times).cast("int")
+        return texts.withColumn("words", word_counts(F.col("body"))).withColumn("length", length).observe(
+            seen, F.count(F.lit(1)).alias("comments"), F.avg("length").alias("mean_length"))
+
     texts = spread(load_comments(spark, data_dir).select("id", "body")).distinct().select(
-        "id", F.xxhash64("body").alias("version"), "body", F.size(word_tokens(F.col("body"))).alias("length"))
+        "id", F.xxhash64("body").alias("version"), "body")
     texts = keyed.replace_keyed_table(texts, f"{index}_texts", ["id"],
-                                      keyed.table_folder(spark, f"{index}_texts"))
-    words = texts.select("id", "version", "length", F.explode(word_counts(F.col("body"))).alias("found")).select(
+                                      keyed.table_folder(spark, f"{index}_texts"), finish=counted)
+    words = texts.select("id", "version", "length", F.explode("words").alias("found")).select(
         "found.word", "id", "version", "length", "found.times")
     keyed.replace_keyed_table(words, f"{index}_words", ["word", "id"],
                               keyed.table_folder(spark, f"{index}_words"))
-    totals = texts.agg(F.count("*").alias("comments"), F.avg("length").alias("mean_length"))
+    # Without comments, nothing is observed.
+    totals = spark.range(1).select(F.lit(seen.get.get("comments", 0)).cast("long").alias("comments"),
+                                   F.lit(seen.get.get("mean_length")).cast("double").alias("mean_length"))
     # Written last: the index counts as loaded only when it is whole.
     keyed.replace_keyed_table(totals, f"{index}_totals", ["comments"],
                               keyed.table_folder(spark, f"{index}_totals"), 1, source)
@@ -83,7 +92,8 @@ def search_index(spark: SparkSession, query: str, n: int = 20, index: str = DEFA
     ids = [r.id for r in best.select("id").distinct().limit(LOOKUPS + 1).collect()]
     if len(ids) <= LOOKUPS:
         texts = texts.where(F.col("id").isin(ids))
-    return texts.join(best, ["id", "version"]).select("id", "body", "score").orderBy(
+    # Sorting first samples what it sorts, which must not search the stored comments again.
+    return staged(texts.join(best, ["id", "version"]).select("id", "body", "score"), "found_comments").orderBy(
         F.desc("score"), "id", "body")
 
 

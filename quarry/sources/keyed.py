@@ -18,6 +18,7 @@ Parquet has no primary key, so a key is a layout plus a rule:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,29 +69,36 @@ def loaded_from(spark: SparkSession, table: str, source: str) -> bool:
     return {p["key"]: p["value"] for p in properties}.get("quarry.source") == source
 
 
-def write_clustered(df: DataFrame, path: str, key: list[str],
-                    partitions: int | None = None) -> None:
-    """Write ``df`` to ``path`` range-clustered and sorted by ``key``."""
+def write_clustered(df: DataFrame, path: str, key: list[str], partitions: int | None = None,
+                    finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Write ``df`` to ``path`` range-clustered and sorted by ``key``.
+
+    Spark computes ``df`` twice: first to sample its keys, then to move its rows.  Costly
+    columns that are no keys belong in ``finish``, which gets the sorted rows once.
+    """
     clustered = (df.repartitionByRange(partitions, *key) if partitions
                  else df.repartitionByRange(*key))
-    clustered.sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
+    rows = clustered.sortWithinPartitions(*key)
+    (finish(rows) if finish else rows).write.mode("overwrite").parquet(path)
 
 
 def replace_keyed_table(df: DataFrame, table: str, key: list[str], path: str,
-                        partitions: int | None = None, source: str = "") -> DataFrame:
+                        partitions: int | None = None, source: str = "",
+                        finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Replace catalog table ``table`` (``namespace.name``) with ``df`` stored at ``path``.
 
     The new rows are written to ``path`` first.  An existing table with the same columns
     is then repointed at it, so readers switch from the old rows to the new ones at once
     and a stop before the switch leaves the old table; otherwise the table is created
     (or re-created with the new columns).  ``source`` is the ``source_state`` of the
-    rows' files, for ``loaded_from``.  Returns the table as read back.
+    rows' files, for ``loaded_from``; ``finish`` is that of ``write_clustered``.  Returns the
+    table as read back.
     """
     spark = df.sparkSession
     namespace = table.split(".")[0] if "." in table else None
     if namespace:
         ensure_namespace(spark, namespace)
-    write_clustered(df, path, key, partitions)
+    write_clustered(df, path, key, partitions, finish)
     written = spark.read.parquet(path).schema
     if spark.catalog.tableExists(table) and spark.table(table).schema == written:
         spark.sql(f"ALTER TABLE {quoted_name(table)} SET LOCATION '{path}'")

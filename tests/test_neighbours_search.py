@@ -130,6 +130,20 @@ def test_words_are_counted_text_by_text(spark):
         k: Counter((t or "").lower().replace(",", "").replace("!?", "").split()) for k, t in enumerate(texts)}
 
 
+def test_comments_are_read_and_counted_once(spark, tmp_path):
+    rows = [comment_row("a", "s", 1, body="x y x"), comment_row("b", "s", 1, body=None),
+            comment_row("b", "s", 1, body=None), comment_row("c", "s", 1, body=""), comment_row("a", "s", 1, body="x")]
+    write_table(spark, str(tmp_path), "comment_dump", rows)
+    found = search.comment_search(spark, str(tmp_path), "x", index="found.once")
+    # The stored comments were searched before; the result is sorted from what was found.
+    assert not any("once_texts" in file for file in found.inputFiles())
+    assert [(r.id, r.body) for r in found.collect()] == [("a", "x"), ("a", "x y x")]
+    texts = {(r.id, r.body, r.length, tuple(map(tuple, r.words or []))) for r in spark.table("found.once_texts").collect()}
+    assert texts == {("a", "x y x", 3, (("x", 2), ("y", 1))), ("a", "x", 1, (("x", 1),)), ("b", None, None, ()),
+                     ("c", "", 0, ())}
+    assert spark.table("found.once_totals").collect() == [(4, pytest.approx(4 / 3))]
+
+
 def test_search_without_comments(spark, tmp_path):
     write_table(spark, str(tmp_path), "comment_dump", [])
     assert search.comment_search(spark, str(tmp_path), index="found.none").collect() == []
