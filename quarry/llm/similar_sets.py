@@ -121,11 +121,19 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_component(index: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``index`` with the component of each set over ``links``.
+
+    Lists whose sets are all connected are left out: components only grow, so no later turn
+    needs them.
+    """
     if links is None:
         return index.withColumn("component", F.col("set"))
     found = staged(connected_components(links.toDF("source", "target")), "set_components")
-    return staged(index.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set")), "index_components")
+    placed = index.drop("component").join(found.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        "component", F.coalesce("component", "set"))
+    on_list = Window.partitionBy("token")
+    return staged(placed.withColumns({"a": F.min("component").over(on_list), "b": F.max("component").over(
+        on_list)}).where("a <> b").drop("a", "b"), "index_components")
 
 
 def _with_room(met: DataFrame, percent: int) -> DataFrame:
@@ -213,8 +221,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     answers = links = None
     turn, going = 0, True
     while going:
-        placed = _with_component(index, links)
-        found = _compared(_leaders(placed, turn, percent), sets, percent)
+        index = _with_component(index, links)
+        found = _compared(_leaders(index, turn, percent), sets, percent)
         tried, linked = found.agg(F.count(F.lit(1)), F.count_if("linked")).first()
         answers = found if answers is None else answers.unionByName(found)
         links = answers.where("linked").select("a", "b")
@@ -249,10 +257,10 @@ def _whole_sets(texts: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
 
     picked = texts.join(chosen.select(F.col("doc_id").alias("first")),
                         F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    sets = staged(picked.select("text").mapInArrow(whole, "set long, tokens array<long>").join(
-        chosen.select("set"), "set", "left_semi"), "whole_sets")
-    # Only repeated ids give a set twice.
-    return sets if sets.count() == chosen.count() else staged(sets.dropDuplicates(["set"]), "whole_sets")
+    sets = staged(picked.select("text").mapInArrow(whole, "set long, tokens array<long>"), "whole_sets")
+    # Only repeated ids give a set twice, or one that is not chosen.
+    return sets if sets.count() == chosen.count() else staged(sets.join(
+        chosen.select("set"), "set", "left_semi").dropDuplicates(["set"]), "whole_sets")
 
 
 def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:

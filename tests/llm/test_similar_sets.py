@@ -1,6 +1,6 @@
 import random
 
-from quarry.llm.similar_sets import similar_documents
+from quarry.llm.similar_sets import _with_component, similar_documents
 
 
 def expected(texts, percent=80):
@@ -54,3 +54,24 @@ def test_odd_and_empty_tables(odd_docs):
     assert {(1, 1), (5, 1), (2, 2), (3, 3), (4, 4), (6, 6), (None, None)} <= got
     assert similar_documents(odd_docs).count() == 11
     assert similar_documents(odd_docs.limit(0)).collect() == []
+
+
+def test_lists_of_connected_sets_are_left_out(spark):
+    index = spark.createDataFrame([(7, 1), (7, 2), (8, 1), (8, 3), (9, 4), (9, 5)], "token long, set long")
+    first = _with_component(index, None)
+    assert first.where("component = set").count() == 6
+    links = spark.createDataFrame([(1, 2)], "a long, b long")
+    second = _with_component(first, links)
+    assert sorted(map(tuple, second.select("token", "set", "component").collect())) == [
+        (8, 1, 1), (8, 3, 3), (9, 4, 4), (9, 5, 5)]
+    links = spark.createDataFrame([(1, 2), (2, 3), (4, 5)], "a long, b long")
+    assert _with_component(second, links).collect() == []
+
+
+def test_repeated_and_missing_ids_with_different_texts(spark, prose):
+    same, near = prose(80, 1), prose(80, 1) + " more"
+    rows = [(1, same), (1, prose(80, 2)), (1, same), (2, near), (None, prose(80, 3)), (None, prose(80, 3) + " more"),
+            (None, prose(80, 4)), (3, prose(80, 4) + " more"), (4, None), (4, "")]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [
+        (0, 0), (0, 0), (0, 3), (1, 1), (1, 1), (1, 1), (2, 1), (3, 3), (4, 4), (4, 4)]
